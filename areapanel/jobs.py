@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areapanel.operators.clean import clean_tables as _clean
 from areapanel.operators.lookup import Vocabulary
-from areapanel.plans import indicators
+from areapanel.plans import indicators, places
+from areapanel.session import scratch_folder
 from areapanel.sources.tables import StudyTables
 
 
@@ -67,3 +68,36 @@ def vehicle_age_mix(spark: SparkSession, folder: str) -> DataFrame:
 def conform_indicators(spark: SparkSession, folder: str) -> DataFrame:
     t = StudyTables(spark, folder)
     return indicators.conform_indicators(t.population_rates, t.household_occupancy)
+
+
+# --------------------------------------------------------------------------
+# place registries
+
+
+def registry_years(spark: SparkSession, folder: str) -> DataFrame:
+    return places.registry_years(StudyTables(spark, folder).ordered("place_registry"))
+
+
+def places_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    t, v = _tables(spark, folder)
+    return places.places_by_year(places.registry_years(t.ordered("place_registry")), v)
+
+
+def place_openings_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    t, v = _tables(spark, folder)
+    return places.place_openings_by_year(t.ordered("place_registry"), v)
+
+
+def place_mix_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return places.place_mix_by_year(places_by_year(spark, folder))
+
+
+def distinct_places_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return places.distinct_places_approx(places_by_year(spark, folder))
+
+
+def registry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of unusable registry rows; the rows go to a side table under the checkpoint root."""
+    t, v = _tables(spark, folder)
+    side = scratch_folder(spark, "registry_quarantine")
+    return places.registry_quarantine(t.place_registry, v, side)

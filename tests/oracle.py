@@ -14,6 +14,9 @@ def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(
+            f"CREATE VIEW {name}_ordered AS SELECT * FROM read_parquet('{path}', file_row_number = true)"
+        )
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
