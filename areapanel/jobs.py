@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areapanel.operators.clean import clean_tables as _clean
 from areapanel.operators.lookup import Vocabulary
-from areapanel.plans import indicators, places
+from areapanel.plans import census, evolution, indicators, panel, places
 from areapanel.session import scratch_folder
 from areapanel.sources.tables import StudyTables
 
@@ -101,3 +101,64 @@ def registry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     t, v = _tables(spark, folder)
     side = scratch_folder(spark, "registry_quarantine")
     return places.registry_quarantine(t.place_registry, v, side)
+
+
+# --------------------------------------------------------------------------
+# business census
+
+
+def business_census_categories(spark: SparkSession, folder: str) -> DataFrame:
+    t, v = _tables(spark, folder)
+    return census.business_census_categories(t.business_census, v)
+
+
+def category_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    return census.category_counts_by_area(business_census_categories(spark, folder))
+
+
+def category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return census.category_mix(category_counts_by_area(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# panel and rankings
+
+
+def panel_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The indicator tables the panel is built from, keyed by role."""
+    t, v = _tables(spark, folder)
+    by_year = places.places_by_year(places.registry_years(t.ordered("place_registry")), v)
+    return {
+        "areas": t.areas,
+        "incidents": indicators.incidents_by_area(t.incidents, v),
+        "rates": indicators.conform_indicators(t.population_rates, t.household_occupancy),
+        "rent": indicators.rent_by_area(t.rent_prices, v),
+        "sale": indicators.sale_price_by_area(t.sale_prices, v),
+        "income": indicators.income_by_area(t.household_income),
+        "place_counts": places.place_counts(by_year),
+    }
+
+
+def build_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The area x year panel of nine indicators and place counts."""
+    return panel.build_panel(**panel_inputs(spark, folder))
+
+
+def panel_long(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.panel_long(build_panel(spark, folder))
+
+
+def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.panel_coverage(spark, StudyTables(spark, folder).areas, build_panel(spark, folder))
+
+
+def kpi_levels_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.kpi_levels_correlation(build_panel(spark, folder))
+
+
+def kpi_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    return evolution.kpi_evolution(build_panel(spark, folder))
+
+
+def kpi_evolution_any_years(spark: SparkSession, folder: str) -> DataFrame:
+    return evolution.kpi_evolution_any_years(build_panel(spark, folder))
