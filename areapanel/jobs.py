@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areapanel.operators.clean import clean_tables as _clean
 from areapanel.operators.lookup import Vocabulary
-from areapanel.plans import census, evolution, indicators, panel, places
+from areapanel import presets
+from areapanel.plans import census, evolution, indicators, panel, places, typology
+from areapanel.sources import geojson
 from areapanel.session import scratch_folder
 from areapanel.sources.tables import StudyTables
 
@@ -135,7 +137,8 @@ def panel_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "rent": indicators.rent_by_area(t.rent_prices, v),
         "sale": indicators.sale_price_by_area(t.sale_prices, v),
         "income": indicators.income_by_area(t.household_income),
-        "place_counts": places.place_counts(by_year),
+        # computed once: the panel reads its category names and counts from it
+        "place_counts": places.place_counts(by_year).checkpoint(),
     }
 
 
@@ -162,3 +165,90 @@ def kpi_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_evolution_any_years(spark: SparkSession, folder: str) -> DataFrame:
     return evolution.kpi_evolution_any_years(build_panel(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# typology
+
+
+def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
+    return typology.cluster_features(build_panel(spark, folder))
+
+
+def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return typology.feature_correlation(cluster_features(spark, folder))
+
+
+def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return typology.pca_variance(cluster_features(spark, folder).checkpoint())
+
+
+def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    features = cluster_features(spark, folder).checkpoint()
+    return typology.elbow_curve(typology.sweep(features))
+
+
+def silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
+    features = cluster_features(spark, folder).checkpoint()
+    return typology.silhouette_curve(features, typology.sweep(features))
+
+
+def _district_points(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    features = cluster_features(spark, folder).checkpoint()
+    districts = StudyTables(spark, folder).areas.select("id_barrio", "cod_dist")
+    return features, districts
+
+
+def district_partition_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of squares and exact silhouettes of the areas grouped by district."""
+    features, districts = _district_points(spark, folder)
+    return typology.partition_scores(features, districts, "cod_dist")
+
+
+def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated silhouette of the district partition, linear in the areas."""
+    features, districts = _district_points(spark, folder)
+    return typology.partition_scores(features, districts, "cod_dist", sampled=True).select(
+        "clusters", "silhouette"
+    )
+
+
+def _labels(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    p = build_panel(spark, folder)
+    features = typology.cluster_features(p).checkpoint()
+    partitions = typology.sweep(features, presets.TYPOLOGY_KS)
+    return p, typology.typology_labels(features, partitions).checkpoint()
+
+
+def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    p, labels = _labels(spark, folder)
+    return typology.cluster_profile(p, labels)
+
+
+def cluster_map_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapes with cluster labels; the map is also written as GeoJSON."""
+    _, labels = _labels(spark, folder)
+    rows = typology.cluster_map_features(StudyTables(spark, folder).area_shapes, labels)
+    geojson.write_geojson(rows, scratch_folder(spark, "cluster_map"), parts=1)
+    return rows
+
+
+def cluster_typology(spark: SparkSession, folder: str) -> DataFrame:
+    """The typology labels for k = 3 and 4.
+
+    The run also writes, below the checkpoint root, the labels table, the
+    k = 3 and 4 profiles, the labelled map as GeoJSON and the diagnostic
+    tables (correlation, PCA, elbow, silhouette); the labels returned are
+    read back from the written table.
+    """
+    p = build_panel(spark, folder)
+    result = typology.cluster_typology(p)
+    out = scratch_folder(spark, "cluster_typology")
+    result.labels.write.mode("overwrite").parquet(f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    typology.cluster_profile(p, labels).write.mode("overwrite").parquet(f"{out}/profile")
+    rows = typology.cluster_map_features(StudyTables(spark, folder).area_shapes, labels)
+    geojson.write_geojson(rows, f"{out}/map", parts=1)
+    for name in ("correlation", "pca", "elbow", "silhouette"):
+        getattr(result, name).write.mode("overwrite").parquet(f"{out}/{name}")
+    return labels

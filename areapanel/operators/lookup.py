@@ -34,23 +34,25 @@ class Vocabulary:
     def __init__(self, vocabulary: DataFrame, max_entries: int = MAX_DOMAIN_ENTRIES):
         self._df = vocabulary
         self._max = max_entries
-        self._cache: dict[str, tuple[Entry, ...]] = {}
+        self._domains: dict[str, tuple[Entry, ...]] | None = None
 
-    def entries(self, domain: str) -> tuple[Entry, ...]:
-        if domain not in self._cache:
-            rows = (
-                self._df.filter(F.col("domain") == domain)
-                .select("label", "category", "keep")
-                .limit(self._max + 1)
-                .collect()
-            )
+    def _load(self) -> dict[str, tuple[Entry, ...]]:
+        """Read the whole (bounded) vocabulary once, in one small job."""
+        if self._domains is None:
+            rows = self._df.select("domain", "label", "category", "keep").limit(self._max + 1).collect()
             if len(rows) > self._max:
                 raise ValueError(
-                    f"vocabulary domain {domain!r} has more than {self._max} "
-                    "labels; join it as a table instead of inlining it"
+                    f"vocabulary has more than {self._max} labels; join it as a "
+                    "table instead of inlining it"
                 )
-            self._cache[domain] = tuple(Entry(r["label"], r["category"], bool(r["keep"])) for r in rows)
-        return self._cache[domain]
+            domains: dict[str, list[Entry]] = {}
+            for r in rows:
+                domains.setdefault(r["domain"], []).append(Entry(r["label"], r["category"], bool(r["keep"])))
+            self._domains = {d: tuple(v) for d, v in domains.items()}
+        return self._domains
+
+    def entries(self, domain: str) -> tuple[Entry, ...]:
+        return self._load().get(domain, ())
 
     def labels(self, domain: str, keep: bool | None = None) -> list[str]:
         return sorted({e.label for e in self.entries(domain) if keep is None or e.keep == keep})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or stage intermediate tables write below this
     folder, never to a machine-local temporary folder. The setting is read
     from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory); a job refuses to run without it.
+    directory). Only a local-mode session without one gets a fresh folder
+    of its own; on a cluster a job refuses to run without the setting.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -22,6 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        # a local session is its own cluster: its disk is the shared folder
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="areapanel-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (a folder every "
@@ -33,3 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions by value when Spark sends them to Python workers.
+
+    Functions that run inside ``mapInPandas`` are otherwise pickled by
+    reference, which needs this package importable on every executor; by
+    value, only NumPy and pandas need to be there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
