@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from areapanel.operators.clean import clean_tables as _clean
 from areapanel.operators.lookup import Vocabulary
 from areapanel import presets
-from areapanel.plans import census, evolution, indicators, panel, places, typology
-from areapanel.sources import geojson
+from areapanel.plans import census, evolution, indicators, panel, places, quality, typology
+from areapanel.sources import csv, geojson
 from areapanel.session import scratch_folder
-from areapanel.sources.tables import StudyTables
+from areapanel.sources.tables import SOURCE_TABLES, StudyTables
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[StudyTables, Vocabulary]:
@@ -252,3 +252,43 @@ def cluster_typology(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("correlation", "pca", "elbow", "silhouette"):
         getattr(result, name).write.mode("overwrite").parquet(f"{out}/{name}")
     return labels
+
+
+# --------------------------------------------------------------------------
+# load checks
+
+
+def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, type and null count of every column of every source table."""
+    t = StudyTables(spark, folder)
+    return quality.source_quality_report({name: getattr(t, name) for name in SOURCE_TABLES})
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three rows of every source table, in table order, as JSON."""
+    t = StudyTables(spark, folder)
+    return quality.preview_rows({name: t.ordered(name) for name in SOURCE_TABLES})
+
+
+def dropped_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows the indicator jobs cannot use, counted by table and reason."""
+    t = StudyTables(spark, folder)
+    facts = {name: getattr(t, name) for name in quality.MEASURES}
+    return quality.dropped_rows_report(facts, t.areas)
+
+
+# --------------------------------------------------------------------------
+# layers as files
+
+
+def write_layers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the business census as a CSV layer and read it back with its types.
+
+    The layer goes to a fresh folder below the checkpoint root and is
+    written twice, to show that a rewrite replaces rather than appends.
+    """
+    census_table = StudyTables(spark, folder).business_census
+    out = scratch_folder(spark, "layers") + "/business_census"
+    csv.write_csv_folder(census_table, out)
+    csv.write_csv_folder(census_table, out)
+    return csv.read_csv_folder(spark, out, census_table.schema)
