@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areapanel.operators.clean import clean_tables as _clean
 from areapanel.operators.lookup import Vocabulary
 from areapanel import presets
-from areapanel.plans import census, evolution, indicators, panel, places, quality, typology
+from areapanel.plans import census, evolution, indicators, panel, places, quality, study, typology
 from areapanel.sources import csv, geojson
 from areapanel.session import scratch_folder
 from areapanel.sources.tables import SOURCE_TABLES, StudyTables
@@ -292,3 +292,16 @@ def write_layers_csv(spark: SparkSession, folder: str) -> DataFrame:
     csv.write_csv_folder(census_table, out)
     csv.write_csv_folder(census_table, out)
     return csv.read_csv_folder(spark, out, census_table.schema)
+
+
+# --------------------------------------------------------------------------
+# the whole study
+
+
+def study_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every step of the study in order into a fresh output folder.
+
+    The products go below the checkpoint root; the result lists each
+    product with its row count.
+    """
+    return study.run_study(spark, folder, scratch_folder(spark, "study"))

@@ -173,7 +173,7 @@ def _incident_rows(incidents: DataFrame) -> DataFrame:
     ).filter(F.col("id_barrio").isNotNull())
 
 
-def _counted_incidents(incidents: DataFrame, vocab: Vocabulary) -> DataFrame:
+def counted_incidents(incidents: DataFrame, vocab: Vocabulary) -> DataFrame:
     counted = vocab.labels("incident", keep=True)
     return _incident_rows(incidents).filter(F.col("nom_incidente").isin(counted))
 
@@ -198,7 +198,7 @@ def incidents_by_area(incidents: DataFrame, vocab: Vocabulary) -> DataFrame:
     matched exactly after trimming (case and accents included).
     """
     return (
-        _counted_incidents(incidents, vocab)
+        counted_incidents(incidents, vocab)
         .groupBy(*AREA_YEAR)
         .agg(F.sum("num_incidentes").alias("num_incidentes"))
     )
@@ -207,7 +207,7 @@ def incidents_by_area(incidents: DataFrame, vocab: Vocabulary) -> DataFrame:
 def incidents_by_month(incidents: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Monthly incidents of the counted types per area; sums to ``incidents_by_area``."""
     return (
-        _counted_incidents(incidents, vocab)
+        counted_incidents(incidents, vocab)
         .groupBy("anyo", "mes", "id_barrio")
         .agg(F.sum("num_incidentes").alias("num_incidentes"))
     )

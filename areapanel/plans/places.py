@@ -130,6 +130,29 @@ def places_by_year(
     )
 
 
+def merge_registry_snapshot(
+    store,
+    table: str,
+    snapshot: DataFrame,
+    min_year: int = presets.STUDY_YEARS[0],
+    filters: Mapping[str, Mapping[str, tuple]] = presets.REGISTRY_LOAD_FILTERS,
+):
+    """Upsert a snapshot of registry rows into a stored place-year table.
+
+    For every (registro, id) in ``snapshot`` all stored rows are replaced by
+    the place-year expansion of its snapshot rows (``registry_years``);
+    other places keep their rows. The merged table is published as a new
+    version in ``store`` (a ``TableStore``), so readers never see a half
+    merge, and applying the same snapshot again changes nothing.
+    ``snapshot`` must carry ``ORDER_COL``.
+    """
+    stored = store.read(table)
+    keys = snapshot.select("registro", "id").distinct()
+    kept = stored.join(keys, ["registro", "id"], "left_anti")
+    fresh = registry_years(snapshot, min_year, filters)
+    return store.write(table, kept.unionByName(fresh.select(*stored.columns)))
+
+
 def place_counts(places: DataFrame) -> DataFrame:
     """Active places per (anyo, id_barrio, categoria_lugar)."""
     return places.groupBy("anyo", "id_barrio", "categoria_lugar").agg(F.count("*").alias("places"))
