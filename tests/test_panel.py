@@ -74,3 +74,18 @@ def test_change_label_cases(spark):
         (12.5, "+12.5%"), (50.0, "-50.0%"), (0.0, "+0.0%"), (None, None), (None, None),
         (150.0, "+150.0%"), (12245.68, "+12245.68%"),
     ]
+
+
+def test_row_number_within_matches_window(spark):
+    from pyspark.sql import Window
+
+    from areapanel.operators.rank import row_number_within
+
+    # made-up groups with ties, nulls and one dominant group
+    rows = [("a" if i % 3 else "b", (i * 7) % 11 if i % 5 else None, f"n{i:04d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v int, name string")
+    order = [F.desc_nulls_last("v"), F.asc("name")]
+    got = row_number_within(df, ["g"], order, "r", slices=7)
+    expected = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    assert got.count() == 2000
