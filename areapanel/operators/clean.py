@@ -61,3 +61,27 @@ def in_box(lat, lon, lat_range: tuple[float, float], lon_range: tuple[float, flo
         & (lon > F.lit(lon_range[0]))
         & (lon < F.lit(lon_range[1]))
     )
+
+
+def clean_tables_sql(table: str, text_columns: list[str], number_columns: list[str], order: list[str]) -> str:
+    """DuckDB SQL of ``clean_tables`` for one table (reference for tests)."""
+    strip = r"regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+    cols = []
+    for c in order:
+        if c in text_columns:
+            s = strip.format(c=c)
+            cols.append(f"CASE WHEN {s} IN ('', 'Desconegut') THEN NULL ELSE {s} END AS {c}")
+        elif c in number_columns:
+            cols.append(f"CASE WHEN {c} = -1 THEN NULL ELSE {c} END AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+#: Reference SQL of ``clean_tables`` on household occupancy.
+CLEAN_HOUSEHOLD_OCCUPANCY_SQL = clean_tables_sql(
+    "household_occupancy",
+    ["nom_barrio", "poblacion", "num_domicilios", "num_personas_por_domicilio"],
+    ["anyo", "id_barrio"],
+    ["anyo", "id_barrio", "nom_barrio", "poblacion", "num_domicilios", "num_personas_por_domicilio"],
+)
