@@ -162,15 +162,16 @@ GROUP BY anyo, id_barrio
 
 
 def _incident_rows(incidents: DataFrame) -> DataFrame:
-    area = F.when(F.col("id_barrio") != MISSING_AREA_CODE, F.col("id_barrio"))
-    return incidents.select(
+    # plain comparisons on the raw column, so the scan can skip rows by them
+    has_area = F.col("id_barrio").isNotNull() & (F.col("id_barrio") != MISSING_AREA_CODE)
+    return incidents.filter(has_area).select(
         "anyo",
         "mes",
         "cod_incidente",
         strip_text("nom_incidente").alias("nom_incidente"),
-        area.alias("id_barrio"),
+        "id_barrio",
         F.coalesce(F.col("num_incidentes"), F.lit(0)).alias("num_incidentes"),
-    ).filter(F.col("id_barrio").isNotNull())
+    )
 
 
 def counted_incidents(incidents: DataFrame, vocab: Vocabulary) -> DataFrame:
