@@ -74,3 +74,19 @@ def test_map_features_join_on_integer_key(spark):
         "0417": ("0417", "g2", 417, "Altra", 2, 3),
         "00": ("00", "g3", None, None, None, None),
     }
+
+
+def test_apply_transforms_and_union(spark):
+    from areapanel.operators.tables import apply_transforms, union_tables
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, s string")
+    b = spark.createDataFrame([(2,)], "id bigint")
+    out = apply_transforms(
+        {"a": a, "b": b, "c": b},
+        {"a": lambda df: df.filter("id > 0"), "b": lambda df: {"b1": df, "b2": df.limit(0)}},
+    )
+    assert sorted(out) == ["a", "b1", "b2", "c"]
+    dropped = apply_transforms({"a": a, "c": b}, {"a": lambda df: df}, keep_untransformed=False)
+    assert sorted(dropped) == ["a"]
+    u = union_tables([a, b])
+    assert sorted(tuple(r) for r in u.collect()) == [(1, "x"), (2, None)]
