@@ -28,7 +28,7 @@ def apply_transforms(
             if keep_untransformed:
                 out[name] = df
             continue
-        result = df.transform(fn)
+        result = fn(df)
         if isinstance(result, DataFrame):
             out[name] = result
         else:
