@@ -10,6 +10,7 @@ from areapanel.functions.scalar import (
     round_half_even,
     strip_text,
     whole_number_text,
+    year_range,
     year_start_date,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "round_half_even",
     "strip_text",
     "whole_number_text",
+    "year_range",
     "year_start_date",
 ]

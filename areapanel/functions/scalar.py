@@ -94,8 +94,16 @@ def active_years(created, modified, min_year: int) -> Column:
     Returns ``array<bigint>``, or null when either year is missing or the
     range is empty (``sequence`` would otherwise count down).
     """
-    start = iso_year(created)
-    end = iso_year(modified)
+    return year_range(iso_year(created), iso_year(modified), min_year)
+
+
+def year_range(start, end, min_year: int) -> Column:
+    """Years from ``max(start, min_year)`` to ``end``, from year columns.
+
+    Null when either year is null or the range is empty. Give it columns
+    that already hold the years, so each timestamp is parsed once per row.
+    """
+    start, end = _col(start), _col(end)
     lo = F.greatest(start, F.lit(min_year).cast("bigint"))
     return F.when(
         start.isNotNull() & end.isNotNull() & (lo <= end),

@@ -214,7 +214,8 @@ def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    p = build_panel(spark, folder)
+    # the panel feeds both the features and the profiles: build it once
+    p = build_panel(spark, folder).checkpoint()
     features = typology.cluster_features(p).checkpoint()
     partitions = typology.sweep(features, presets.TYPOLOGY_KS)
     return p, typology.typology_labels(features, partitions).checkpoint()
@@ -241,7 +242,8 @@ def cluster_typology(spark: SparkSession, folder: str) -> DataFrame:
     tables (correlation, PCA, elbow, silhouette); the labels returned are
     read back from the written table.
     """
-    p = build_panel(spark, folder)
+    # the panel feeds the features and the profiles: build it once
+    p = build_panel(spark, folder).checkpoint()
     result = typology.cluster_typology(p)
     out = scratch_folder(spark, "cluster_typology")
     result.labels.write.mode("overwrite").parquet(f"{out}/labels")

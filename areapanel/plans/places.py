@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel import presets
-from areapanel.functions.scalar import active_years, iso_year, year_start_date
+from areapanel.functions.scalar import iso_year, year_range, year_start_date
 from areapanel.operators.clean import in_box
 from areapanel.operators.lookup import Vocabulary, recode
 from areapanel.sources.tables import ORDER_COL
@@ -77,12 +77,14 @@ def registry_years(
     per (registro, id, anyo), the first row in table order survives, so a
     place keeps one classification per year and repeated rows collapse.
     """
-    loaded = registry.filter(load_filter(filters))
-    years = active_years("created", "modified", min_year)
+    # each timestamp is parsed once, in a projection, before the expansion
+    loaded = registry.filter(load_filter(filters)).withColumns(
+        {"_start": iso_year("created"), "_end": iso_year("modified")}
+    )
     expanded = loaded.select(
         "registro",
         "id",
-        F.explode_outer(years).alias("anyo"),
+        F.explode_outer(year_range("_start", "_end", min_year)).alias("anyo"),
         *PLACE_COLUMNS,
         ORDER_COL,
     )
