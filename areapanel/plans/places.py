@@ -250,11 +250,18 @@ def quarantine_reason(
     lat_range: tuple[float, float] = presets.CITY_LAT,
     lon_range: tuple[float, float] = presets.CITY_LON,
     filters: Mapping[str, Mapping[str, tuple]] = presets.REGISTRY_LOAD_FILTERS,
+    start: Column | None = None,
+    end: Column | None = None,
 ) -> Column:
-    """The first reason a registry row cannot be used, or null."""
+    """The first reason a registry row cannot be used, or null.
+
+    ``start`` and ``end`` may hold the created and modified years already
+    parsed; by default they are parsed from the timestamps here.
+    """
     excluded = vocab.labels("registry", keep=False)
     denied = vocab.labels("place_type", keep=False)
-    start, end = iso_year("created"), iso_year("modified")
+    start = iso_year("created") if start is None else start
+    end = iso_year("modified") if end is None else end
     first_active = F.greatest(start, F.lit(years[0]).cast("bigint"))
     tests = [
         F.col("registro").isin(excluded),
@@ -280,7 +287,10 @@ def registry_quarantine(registry: DataFrame, vocab: Vocabulary, side_table: str)
     returned counts per (registro, reason) are read back from that table, so
     the registry is scanned once.
     """
-    tagged = registry.withColumn("reason", quarantine_reason(vocab))
+    # each timestamp is parsed once, in a projection, then tested several times
+    with_years = registry.withColumns({"_start": iso_year("created"), "_end": iso_year("modified")})
+    reason = quarantine_reason(vocab, start=F.col("_start"), end=F.col("_end"))
+    tagged = with_years.withColumn("reason", reason).drop("_start", "_end")
     tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(side_table)
     stored = registry.sparkSession.read.parquet(side_table)
     return stored.groupBy("registro", "reason").agg(F.count("*").alias("rows"))
