@@ -230,7 +230,7 @@ def cluster_map_features(spark: SparkSession, folder: str) -> DataFrame:
     """Shapes with cluster labels; the map is also written as GeoJSON."""
     _, labels = _labels(spark, folder)
     rows = typology.cluster_map_features(StudyTables(spark, folder).area_shapes, labels)
-    geojson.write_geojson(rows, scratch_folder(spark, "cluster_map"), parts=1)
+    geojson.write_geojson(rows, scratch_folder(spark, "cluster_map"))
     return rows
 
 
@@ -250,7 +250,7 @@ def cluster_typology(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{out}/labels")
     typology.cluster_profile(p, labels).write.mode("overwrite").parquet(f"{out}/profile")
     rows = typology.cluster_map_features(StudyTables(spark, folder).area_shapes, labels)
-    geojson.write_geojson(rows, f"{out}/map", parts=1)
+    geojson.write_geojson(rows, f"{out}/map")
     for name in ("correlation", "pca", "elbow", "silhouette"):
         getattr(result, name).write.mode("overwrite").parquet(f"{out}/{name}")
     return labels

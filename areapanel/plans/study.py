@@ -134,7 +134,7 @@ def _write_typology(run: _Run, fingerprint: str):
     }
     for name, df in extra.items():
         run.store.write(name, df, combine(fingerprint, commit.attempt))
-    geojson.write_geojson(run.store.read("cluster_map_features"), f"{commit.data}-map", parts=1)
+    geojson.write_geojson(run.store.read("cluster_map_features"), f"{commit.data}-map")
     return commit
 
 
@@ -183,7 +183,7 @@ def run_study(
         else:
             commit = run.store.write(step.name, _build(run, step.name), fingerprint)
             if step.name == "panel_features":
-                geojson.write_geojson(run.store.read(step.name), f"{commit.data}-map", parts=1)
+                geojson.write_geojson(run.store.read(step.name), f"{commit.data}-map")
         run.attempts[step.name] = commit.attempt
         written.append((step.name, commit.rows))
     return spark.createDataFrame(written, "product string, rows bigint")
