@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from areapanel import presets
 from areapanel.functions.scalar import round_half_even, year_start_date
@@ -197,14 +196,6 @@ def kpi_levels_correlation(panel: DataFrame, years: tuple[int, int] = presets.ST
     return pairwise_correlation(rows, kpis, group_cols=["anyo"])
 
 
-def panel_schema_types() -> dict[str, T.DataType]:
-    """Declared types of the panel's fixed columns."""
-    fixed = {"id_barrio": T.LongType(), "nom_barrio": T.StringType(), "superficie_ha": T.DoubleType(), "anyo": T.LongType()}
-    fixed.update({k: T.LongType() if v == "bigint" else T.DoubleType() for k, v in KPI_TYPES.items()})
-    fixed["anyo_date"] = T.DateType()
-    return fixed
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the panel's indicator columns.
 
