@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.tokens import SPLIT_PATTERN, read_ranks
+from llm.words import slices
 
 #: Words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -100,7 +101,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(SPLIT_PATTERN).findall
         merged, _ = _vocabulary(file_name)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             packed = [b"".join(map(merged.__getitem__, split(text or ""))) for text in batch["text"].to_pylist()]
             offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in packed]))).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -119,7 +120,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, pieces = _vocabulary(file_name)
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             lists = batch["ids"]
             joined = pieces.take(lists.flatten())  # its data are the pieces one after the other
             _, ends, data = joined.buffers()

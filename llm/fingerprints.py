@@ -23,6 +23,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from llm.words import slices
+
 PRIME = (1 << 31) - 1
 BASES = (911382323, 972663749)
 #: Growth of the prefix lengths that a fingerprint keeps.
@@ -127,7 +129,7 @@ def likeness(a: str, b: str) -> float:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each row but the ends of ranges, the edited text and both likenesses; rows come in order."""
     before = None  # the row that still waits for the next one: part, id, text, fingerprint
-    for batch in batches:
+    for batch in slices(batches, "text"):
         out: dict[str, list] = {name: [] for name in RESULT}
         rows = zip(*(batch[name].to_pylist() for name in ("part", "end", "doc_id", "text")), strict=True)
         for part, end, doc_id, text in rows:

@@ -19,6 +19,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from llm.words import slices
+
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -95,7 +97,7 @@ def section_tokens(docs: DataFrame, section_chars: Column, rank_file: str, rule:
         sizes = np.zeros(bpe.n_vocab, np.int64)
         for token, rank in bpe._mergeable_ranks.items():
             sizes[rank] = len(token)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             totals, parts = [], []
             for text, lengths in zip(batch["text"].to_pylist(), batch["section_chars"].to_pylist(), strict=True):
                 ids = np.asarray(bpe.encode_ordinary(text), np.int64)

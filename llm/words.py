@@ -45,9 +45,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of one piece have ``limit`` bytes at most, or are one text."""
+    """Cut batches so that one piece has ``limit`` bytes of text, or list items, at most, or is one row."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes)
         start = 0
         while start < len(sizes):
