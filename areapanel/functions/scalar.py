@@ -119,13 +119,12 @@ def year_start_date(year) -> Column:
 def percent_change(base, end, scale: int = 2) -> Column:
     """100·|end − base| / |base|, rounded half to even.
 
-    Null when either value is null or the base is 0. The absolute
-    difference is divided first and then scaled by 100.
+    Null when either value is null or the base is 0. The difference is scaled
+    by 100 before it is divided, so that exact halves stay exact.
     """
     base = _col(base).cast("double")
     end = _col(end).cast("double")
-    ratio = F.when(base != 0, F.abs(end - base) / F.abs(base))
-    return round_half_even(F.lit(100.0) * ratio, scale)
+    return round_half_even(F.when(base != 0, F.lit(100.0) * F.abs(end - base) / F.abs(base)), scale)
 
 
 def change_label(base, end, pct) -> Column:

@@ -137,8 +137,7 @@ def panel_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "rent": indicators.rent_by_area(t.rent_prices, v),
         "sale": indicators.sale_price_by_area(t.sale_prices, v),
         "income": indicators.income_by_area(t.household_income),
-        # computed once: the panel reads its category names and counts from it
-        "place_counts": places.place_counts(by_year).checkpoint(),
+        "place_counts": places.place_counts(by_year),
     }
 
 
@@ -147,6 +146,15 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panel.build_panel(**panel_inputs(spark, folder))
 
 
+def panel_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel on its map shapes, also written as one GeoJSON FeatureCollection."""
+    out = scratch_folder(spark, "panel_features")
+    panel.panel_features(StudyTables(spark, folder).area_shapes, build_panel(spark, folder)).write.parquet(f"{out}/table")
+    rows = spark.read.parquet(f"{out}/table")
+    geojson.write_geojson(rows, f"{out}/map")
+    return rows
+
+
 def panel_long(spark: SparkSession, folder: str) -> DataFrame:
     return panel.panel_long(build_panel(spark, folder))
 

@@ -16,10 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest domain inlined into a plan. Bigger taxonomies are not a
-#: vocabulary but data, and must be joined instead.
-MAX_DOMAIN_ENTRIES = 10_000
-
 
 @dataclass(frozen=True)
 class Entry:
@@ -29,22 +25,16 @@ class Entry:
 
 
 class Vocabulary:
-    """Domains of the vocabulary table, each read once and bounded in size."""
+    """Domains of the vocabulary table, a fixed list of labels that is read once."""
 
-    def __init__(self, vocabulary: DataFrame, max_entries: int = MAX_DOMAIN_ENTRIES):
+    def __init__(self, vocabulary: DataFrame):
         self._df = vocabulary
-        self._max = max_entries
         self._domains: dict[str, tuple[Entry, ...]] | None = None
 
     def _load(self) -> dict[str, tuple[Entry, ...]]:
-        """Read the whole (bounded) vocabulary once, in one small job."""
+        """Read the whole vocabulary once, in one small job."""
         if self._domains is None:
-            rows = self._df.select("domain", "label", "category", "keep").limit(self._max + 1).collect()
-            if len(rows) > self._max:
-                raise ValueError(
-                    f"vocabulary has more than {self._max} labels; join it as a "
-                    "table instead of inlining it"
-                )
+            rows = self._df.select("domain", "label", "category", "keep").collect()
             domains: dict[str, list[Entry]] = {}
             for r in rows:
                 domains.setdefault(r["domain"], []).append(Entry(r["label"], r["category"], bool(r["keep"])))

@@ -29,21 +29,21 @@ KPI_TYPES = {
     "renta": "double",
 }
 
-#: Most place categories a panel may turn into count columns.
-MAX_PLACE_CATEGORIES = 1_000
-
-
-def place_categories(place_counts: DataFrame) -> list[str]:
-    """Distinct place categories, the panel's data-dependent count columns."""
-    rows = (
-        place_counts.select("categoria_lugar")
-        .distinct()
-        .limit(MAX_PLACE_CATEGORIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PLACE_CATEGORIES:
-        raise ValueError(f"more than {MAX_PLACE_CATEGORIES} place categories")
-    return sorted(r[0] for r in rows if r[0] is not None)
+OTHER_PLACES = "struct<categoria_lugar:string,places:bigint>"
+
+#: Place categories with a count column of their own; a panel lists all others in ``num_ubic_otros``.
+PLACE_CATEGORIES = (
+    "ocio",
+    "gastronomia",
+    "cultura",
+    "sanidad",
+    "hoteles",
+    "deporte",
+    "lugares_culto",
+    "parques_jardines",
+    "roba_amiga",
+    "centros_comerciales",
+)
 
 
 def build_panel(
@@ -56,7 +56,7 @@ def build_panel(
     place_counts: DataFrame,
     years: tuple[int, int] = presets.STUDY_YEARS,
     city_code: int = presets.CITY_AREA_CODE,
-    categories: list[str] | None = None,
+    categories: tuple[str, ...] = PLACE_CATEGORIES,
 ) -> DataFrame:
     """Join the indicator tables into the area x year panel.
 
@@ -76,13 +76,12 @@ def build_panel(
     A key is kept when its area is in ``areas`` (and is not ``city_code``)
     and it has an incidents row: the incidents table supplies the panel's
     years. Place counts are 0 for a category the area-year lacks, but all
-    null when the area-year has no active place at all. Birth and
+    null when the area-year has no active place at all. Categories other than
+    ``categories`` are listed with their counts in ``num_ubic_otros``. Birth and
     immigration rates are rounded half to even to 2 places.
     """
-    if categories is None:
-        categories = place_categories(place_counts)
     ubic = [f"num_ubic_{c}" for c in categories]
-    columns = {**KPI_TYPES, **{u: "bigint" for u in ubic}, "has_incidents": "boolean", "has_places": "boolean"}
+    columns = {**KPI_TYPES, **{u: "bigint" for u in ubic}, "otro": OTHER_PLACES, "has_incidents": "boolean", "has_places": "boolean"}
 
     def project(df: DataFrame, values: dict) -> DataFrame:
         return df.select(
@@ -100,6 +99,7 @@ def build_panel(
         project(income, {"renta": F.col("renta")}),
         project(place_counts, {
             **{u: F.when(F.col("categoria_lugar") == c, F.col("places")) for u, c in zip(ubic, categories)},
+            "otro": F.when(~F.col("categoria_lugar").isin(*categories), F.struct("categoria_lugar", "places")),
             "has_places": F.lit(True),
         }),
     ]
@@ -113,6 +113,7 @@ def build_panel(
         F.max("has_incidents").alias("has_incidents"),
         *[F.max(c).alias(c) for c in KPI_TYPES],
         *[F.when(has_places, F.coalesce(F.sum(u), F.lit(0)).cast("bigint")).alias(u) for u in ubic],
+        F.when(has_places, F.array_sort(F.collect_list("otro"))).alias("num_ubic_otros"),
     ).filter(F.col("has_incidents"))
 
     area_cols = areas.select("id_barrio", "nom_barrio", "superficie_ha")
@@ -127,6 +128,7 @@ def build_panel(
         round_half_even("tasa_natalidad_mil_habitantes").alias("tasa_natalidad_mil_habitantes"),
         *[c for c in KPI_TYPES if c not in ("num_incidentes", "inmigracion_mil_hab", "tasa_natalidad_mil_habitantes")],
         *ubic,
+        "num_ubic_otros",
         year_start_date("anyo").alias("anyo_date"),
     )
 
@@ -244,3 +246,18 @@ SELECT y.anyo, k.kpi, CAST(coalesce(panel_rows, 0) AS BIGINT) AS panel_rows,
        CAST(n.n - coalesce(pa, 0) AS BIGINT) AS absent_areas
 FROM y CROSS JOIN k CROSS JOIN n LEFT JOIN c ON c.anyo = y.anyo AND c.kpi = k.kpi
 """
+
+
+def panel_features(shapes: DataFrame, panel: DataFrame) -> DataFrame:
+    """The map shapes joined to every panel row of their area.
+
+    A shape's ``barri``, read as a number, is the area's id. A shape whose area
+    has no panel row gives one row that is null but for the shape's columns.
+    """
+    keyed = shapes.select("barri", "nom", "geometry", F.col("barri").try_cast("bigint").alias("id_barrio"))
+    places = [c for c in panel.columns if c.startswith("num_ubic_")]
+    values = [panel[c] for c in panel.columns if c not in ("nom_barrio", "superficie_ha", "anyo", "anyo_date", "id_barrio", *places)]
+    joined = keyed.join(panel, keyed["id_barrio"] == panel["id_barrio"], "left")
+    return joined.select(
+        "barri", "nom", "geometry", panel["id_barrio"], "nom_barrio", "superficie_ha", "anyo", "anyo_date", *values, *places
+    )

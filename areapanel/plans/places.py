@@ -177,22 +177,21 @@ def place_mix_by_year(places: DataFrame, city_code: int = presets.CITY_AREA_CODE
     return both.withColumn("share", F.col("places") / total)
 
 
-def distinct_places_approx(places: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def distinct_places_approx(places: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Approximate number of distinct places per area and year.
 
     A place in two registries, or with several classifications, counts once.
-    Each partition builds an HLL sketch per (anyo, id_barrio) and only the
+    Each partition builds a theta sketch per (anyo, id_barrio) and only the
     sketches are shuffled and merged, so the cost does not depend on how many
-    places a group holds. Small groups keep their exact hashed ids inside
-    the sketch, so counts below a few thousand are exact up to a 26-bit hash
-    collision; with ``lg_config_k = 14`` larger counts have a relative
-    standard error of about 0.8%. The merge is order-independent.
+    places a group holds. A sketch keeps up to ``2 ** lg_entries`` hashed ids, so
+    smaller counts are exact; with 14, larger ones have a relative standard
+    error of about 0.8%. The merge is order-independent.
     """
     sketches = places.groupBy("anyo", "id_barrio").agg(
-        F.hll_sketch_agg("id", lg_config_k).alias("sketch")
+        F.theta_sketch_agg("id", lg_entries).alias("sketch")
     )
     return sketches.select(
-        "anyo", "id_barrio", F.hll_sketch_estimate("sketch").cast("bigint").alias("places_estimate")
+        "anyo", "id_barrio", F.theta_sketch_estimate("sketch").cast("bigint").alias("places_estimate")
     )
 
 

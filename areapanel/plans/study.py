@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from areapanel.operators.lookup import Vocabulary
 from areapanel.plans import census, evolution, indicators, panel, places, typology
 from areapanel.sources import geojson
-from areapanel.sources.store import TableStore, combine, files_fingerprint
+from areapanel.sources.store import Commit, TableStore, combine, files_fingerprint
 from areapanel.sources.tables import StudyTables, table_path
 
 
@@ -53,8 +53,15 @@ STEPS = (
 
 STEP_NAMES = tuple(s.name for s in STEPS)
 
+#: Diagnostic tables of the typology, and where its result has them.
+DIAGNOSTICS = {
+    "feature_correlation": "correlation",
+    "pca_variance": "pca",
+    "elbow_curve": "elbow",
+    "silhouette_curve": "silhouette",
+}
 #: Tables the typology step writes next to its labels.
-TYPOLOGY_OUTPUTS = ("cluster_profile", "cluster_map_features", "feature_correlation", "pca_variance", "elbow_curve", "silhouette_curve")
+TYPOLOGY_OUTPUTS = ("cluster_profile", "cluster_map_features", *DIAGNOSTICS)
 
 
 @dataclass
@@ -76,10 +83,9 @@ class _Run:
         return self.source_prints[table]
 
 
-def _panel_map(run: _Run, panel_rows: DataFrame) -> DataFrame:
-    shapes = run.tables.area_shapes.select("barri", "geometry", F.col("barri").try_cast("bigint").alias("_id"))
-    joined = shapes.join(panel_rows, shapes["_id"] == panel_rows["id_barrio"], "left")
-    return joined.drop("_id")
+def _write_map(rows: DataFrame, data: str) -> None:
+    """The map of a table lies next to it, under the table's path with ``-map`` at its end."""
+    geojson.write_geojson(rows, f"{data}-map")
 
 
 def _build(run: _Run, name: str) -> DataFrame:
@@ -111,7 +117,7 @@ def _build(run: _Run, name: str) -> DataFrame:
             place_counts=places.place_counts(run.product("places_by_year")),
         )
     if name == "panel_features":
-        return _panel_map(run, run.product("build_panel"))
+        return panel.panel_features(run.tables.area_shapes, run.product("build_panel"))
     if name == "category_mix":
         return census.category_mix(census.category_counts_by_area(run.product("business_census_categories")))
     if name == "kpi_evolution":
@@ -119,22 +125,27 @@ def _build(run: _Run, name: str) -> DataFrame:
     raise KeyError(name)
 
 
-def _write_typology(run: _Run, fingerprint: str):
+def _write_typology(run: _Run, fingerprint: str, commit: Commit | None) -> Commit:
+    """Write the labels, unless ``commit`` has them already, and each side table that these labels lack."""
     panel_rows = run.product("build_panel")
-    result = typology.cluster_typology(panel_rows)
-    commit = run.store.write("cluster_typology", result.labels, fingerprint)
-    labels = run.store.read("cluster_typology")
-    extra = {
-        "cluster_profile": typology.cluster_profile(panel_rows, labels),
-        "cluster_map_features": typology.cluster_map_features(run.tables.area_shapes, labels),
-        "feature_correlation": result.correlation,
-        "pca_variance": result.pca,
-        "elbow_curve": result.elbow,
-        "silhouette_curve": result.silhouette,
-    }
-    for name, df in extra.items():
-        run.store.write(name, df, combine(fingerprint, commit.attempt))
-    geojson.write_geojson(run.store.read("cluster_map_features"), f"{commit.data}-map")
+    result = None
+    if commit is None:
+        result = typology.cluster_typology(panel_rows)
+        commit = run.store.write("cluster_typology", result.labels, fingerprint)
+    labels = run.spark.read.parquet(commit.data)
+    own = combine(fingerprint, commit.attempt)
+    for name in TYPOLOGY_OUTPUTS:
+        latest = run.store.latest(name)
+        if latest is not None and latest.fingerprint == own:
+            continue
+        if name == "cluster_profile":
+            run.store.write(name, typology.cluster_profile(panel_rows, labels), own)
+        elif name == "cluster_map_features":
+            shapes = run.tables.area_shapes
+            run.store.write(name, typology.cluster_map_features(shapes, labels), own, _write_map)
+        else:
+            result = result or typology.cluster_typology(panel_rows)
+            run.store.write(name, getattr(result, DIAGNOSTICS[name]), own)
     return commit
 
 
@@ -176,25 +187,15 @@ def run_study(
             *[f"{n}:{run.attempts[n]}" for n in step.needs],
         )
         latest = run.store.latest(step.name) if resume else None
-        if latest is not None and latest.fingerprint == fingerprint and _complete(run, step.name, latest):
+        if latest is not None and latest.fingerprint == fingerprint:
             commit = latest
-        elif step.name == "cluster_typology":
-            commit = _write_typology(run, fingerprint)
         else:
-            commit = run.store.write(step.name, _build(run, step.name), fingerprint)
-            if step.name == "panel_features":
-                geojson.write_geojson(run.store.read(step.name), f"{commit.data}-map")
+            commit = None
+        if step.name == "cluster_typology":
+            commit = _write_typology(run, fingerprint, commit)
+        elif commit is None:
+            alongside = _write_map if step.name == "panel_features" else None
+            commit = run.store.write(step.name, _build(run, step.name), fingerprint, alongside)
         run.attempts[step.name] = commit.attempt
         written.append((step.name, commit.rows))
     return spark.createDataFrame(written, "product string, rows bigint")
-
-
-def _complete(run: _Run, name: str, commit) -> bool:
-    """Side products of a step are complete for this commit too."""
-    if name != "cluster_typology":
-        return True
-    for extra in TYPOLOGY_OUTPUTS:
-        c = run.store.latest(extra)
-        if c is None or c.fingerprint != combine(commit.fingerprint, commit.attempt):
-            return False
-    return True

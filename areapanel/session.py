@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,8 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or stage intermediate tables write below this
     folder, never to a machine-local temporary folder. The setting is read
     from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only a local-mode session without one gets a fresh folder
-    of its own; on a cluster a job refuses to run without the setting.
+    directory). Only a local-mode session without one uses its warehouse
+    folder; on a cluster a job refuses to run without the setting.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -25,8 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
     if not folder and sc.master.startswith("local"):
-        # a local session is its own cluster: its disk is the shared folder
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="areapanel-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
         folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(

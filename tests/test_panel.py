@@ -36,10 +36,11 @@ def test_panel_indicators_and_place_counts(spark, request, which):
     assert p.groupBy("id_barrio", "anyo").count().filter("count > 1").count() == 0
     # place counts: one column per category, equal to the long counts
     counts = places.place_counts(jobs.places_by_year(spark, folder)).filter(F.col("anyo").between(2015, 2018))
-    ubic = [c for c in p.columns if c.startswith("num_ubic_")]
+    ubic = [f"num_ubic_{c}" for c in panel.PLACE_CATEGORIES]
     long = p.select("id_barrio", "anyo", F.inline(F.array(*[
         F.struct(F.lit(c[len("num_ubic_"):]).alias("categoria_lugar"), F.col(c).alias("places")) for c in ubic
     ]))).filter(F.col("places") > 0)
+    long = long.unionByName(p.select("id_barrio", "anyo", F.inline("num_ubic_otros")))
     joined = counts.join(p.select("id_barrio", "anyo"), ["id_barrio", "anyo"])
     assert sorted(map(tuple, long.select("anyo", "id_barrio", "categoria_lugar", "places").collect())) == sorted(
         map(tuple, joined.select("anyo", "id_barrio", "categoria_lugar", "places").collect())
@@ -66,13 +67,13 @@ def test_kpi_levels_correlation_symmetric(spark, sf01):
 def test_change_label_cases(spark):
     from areapanel.functions.scalar import change_label, percent_change
 
-    rows = [(200.0, 225.0), (200.0, 100.0), (5.0, 5.0), (0.0, 3.0), (None, 3.0), (-4.0, 2.0), (1.0e5, 1.23456789e7)]
+    rows = [(200.0, 225.0), (200.0, 100.0), (5.0, 5.0), (0.0, 3.0), (None, 3.0), (-4.0, 2.0), (1.0e5, 1.23456789e7), (11.52, 14.76)]
     df = spark.createDataFrame(rows, "b double, e double")
     pct = percent_change("b", "e")
     got = [tuple(r) for r in df.select(pct.alias("p"), change_label("b", "e", pct).alias("l")).collect()]
     assert got == [
         (12.5, "+12.5%"), (50.0, "-50.0%"), (0.0, "+0.0%"), (None, None), (None, None),
-        (150.0, "+150.0%"), (12245.68, "+12245.68%"),
+        (150.0, "+150.0%"), (12245.68, "+12245.68%"), (28.12, "+28.12%"),
     ]
 
 
