@@ -2,45 +2,59 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 
 
+def _within_band(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Edit distance of ``a`` and ``b``, ``a`` not being shorter, or a number above ``band`` if it is greater.
+
+    The distance table's columns are bit vectors of the steps between
+    neighbouring cells (Myers, 1999), of which only the ``band`` rows to either
+    side of the diagonal are kept (Hyyrö, 2003). Their lowest row moves down by
+    one with each column.
+    """
+    width = 2 * band + 1
+    full = (1 << width) - 1
+    distance = len(a) - len(b)
+    corner = 1 << (band + distance)  # the diagonal that ends in the table's last cell
+    rises, falls = full & ~((1 << band) - 1), 0
+    for start in range(0, len(b), width):
+        # rows where each word stands, for the next columns only
+        first = max(start - band, 0)
+        places: dict[int, int] = {}
+        for row, word in enumerate(a[first : start + width + band].tolist(), first - start + band):
+            places[word] = places.get(word, 0) | 1 << row
+        for column, word in enumerate(b[start : start + width].tolist()):
+            equal = places.get(word, 0) >> column & full
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            if not level & corner:
+                distance += 1
+                if distance > band:
+                    return distance
+            right_rises = falls | full & ~(level | rises)
+            right_falls = level & rises
+            level = (level & full) >> 1
+            rises = (right_falls | ~(level | right_rises)) & full
+            falls = level & right_rises
+    return distance
+
+
 def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     """Insertions, deletions and replacements that turn ``a`` into ``b``, or ``most`` + 1 if they are more.
 
-    Only the band of ``most`` diagonals to either side is looked at. For each
-    number of edits, it is kept how far each diagonal gets; along a diagonal,
-    the next difference is looked up.
+    A narrow band is tried first and widened as long as the edits leave it, so
+    long texts with few edits take little time.
     """
-    n, m = len(a), len(b)
-    if abs(n - m) > most:
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > most:
         return most + 1
-    differences: dict[int, list[int]] = {}
-
-    def slide(i: int, diagonal: int) -> int:
-        """The first place from a[i] on where the diagonal's words differ, or its end."""
-        if diagonal not in differences:
-            start = max(0, -diagonal)
-            size = min(n - start, m - start - diagonal)
-            unlike = np.flatnonzero(a[start : start + size] != b[start + diagonal : start + diagonal + size]) + start
-            differences[diagonal] = [*unlike.tolist(), start + size]
-        found = differences[diagonal]
-        return found[bisect_left(found, i)] if i <= found[-1] else i
-
-    reached = {0: slide(0, 0)}
-    for edits in range(most + 1):
-        if reached.get(m - n, -1) >= n:
-            return edits
-        after = {}
-        for k in range(max(-edits - 1, -n, m - n - most), min(edits + 1, m, m - n + most) + 1):
-            i = max(reached.get(k, -2) + 1, reached.get(k + 1, -2) + 1, reached.get(k - 1, -1))
-            i = min(i, n, m - k)
-            if i >= max(0, -k):
-                after[k] = slide(i, k)
-        reached = after
-    return most + 1
+    band = min(most, max(16, len(a) - len(b)))
+    while (distance := _within_band(a, b, band)) > band:
+        if band == most:
+            return most + 1
+        band = min(most, 4 * band)
+    return distance
 
 
 def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
