@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Classes of words in a bag.
+BAG = 128
+
 
 def _within_band(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Edit distance of ``a`` and ``b``, ``a`` not being shorter, or a number above ``band`` if it is greater.
@@ -57,6 +60,20 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return distance
 
 
+def bags(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many words of each text fall into each of ``BAG`` classes, up to 255; text i owns codes[offsets[i]:offsets[i + 1]]."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    counts = np.bincount(text * BAG + (codes % BAG).astype(np.int64), minlength=(len(offsets) - 1) * BAG)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, BAG)
+
+
+def fewest_edits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A number of word edits that the texts of two rows of :func:`bags` need at least."""
+    surplus = a.astype(np.int16) - b
+    difference = np.abs(surplus.sum(axis=1, dtype=np.int64))
+    return (np.abs(surplus, out=surplus).sum(axis=1, dtype=np.int64) + difference) // 2
+
+
 def similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
     """Whether the edits between two sequences are at most ``1 - least`` of the longer one."""
     longer = max(len(a), len(b))

@@ -8,7 +8,9 @@ them in text order; how often two samples agree follows the edit similarity.
 Texts that agree in a sample are candidates, and a banded alignment of their
 words decides. First each candidate is aligned with one text of its bucket,
 which joins even very large groups with few alignments. Then the texts of a
-bucket that are still apart are compared pairwise, so no link is lost.
+bucket that are still apart are compared pairwise, so no link is lost. Of these
+pairs, only those are aligned whose word counts allow so few edits; many texts
+that share nothing but a passage never get that far.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.align import similar
+from llm.align import BAG, bags, fewest_edits, similar
 from llm.blocks import deal, pairs, whole_blocks
 from llm.components import components
 from llm.staging import stage
@@ -94,6 +96,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_words": np.diff(found.offsets).astype(np.int32),
                 "same": pa.array([md5(x.tobytes()).digest() for x in own], pa.binary()),
                 "codes": pa.array([x.astype(np.uint16).tobytes() for x in own], pa.binary()),
+                "bag": pa.array([x.tobytes() for x in bags(found.codes, found.offsets)], pa.binary()),
                 "samples": pa.array(list(samples(found).view(np.int64)), pa.list_(pa.int64())),
             }
         )
@@ -126,14 +129,14 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """
     read = stage(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _read, "doc_id long, n_words int, same binary, codes binary, samples array<long>"
+            _read, "doc_id long, n_words int, same binary, codes binary, bag binary, samples array<long>"
         ),
         "word-samples",
     )
     usable = read.where("n_words > 0 and doc_id is not null")
     nodes = stage(
         usable.groupBy("same").agg(
-            F.min("doc_id").alias("node"), F.first("n_words").alias("n_words"), F.first("samples").alias("samples")
+            F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_words", "bag", "samples"))
         ),
         "distinct-texts",
     )
@@ -157,10 +160,13 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
         for batch in whole_blocks(batches):
             node, group, size = (batch[c].to_numpy() for c in ("node", "component", "n_words"))
             own = batch["samples"].flatten().to_numpy().reshape(-1, SAMPLES)
+            bag = np.frombuffer(b"".join(batch["bag"].to_pylist()), np.uint8).reshape(-1, BAG)
             for i, j in pairs(batch):
                 near = (group[i] != group[j]) & (np.minimum(size[i], size[j]) >= least * np.maximum(size[i], size[j]))
                 i, j = i[near], j[near]
                 near = (own[i] == own[j]).sum(axis=1) >= AGREE
+                i, j = i[near], j[near]
+                near = fewest_edits(bag[i], bag[j]) <= (1 - least) * np.maximum(size[i], size[j]) + 1e-9
                 yield pa.RecordBatch.from_arrays([pa.array(node[i[near]]), pa.array(node[j[near]])], ["a", "b"])
 
     # buckets whose texts are all in one group need no more comparing

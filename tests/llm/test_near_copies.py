@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from llm.align import edit_distance, similar
+from llm.align import bags, edit_distance, fewest_edits, similar
 from llm.near_copies import drop_near_copies, near_copies
 
 few_words = st.lists(st.integers(0, 3), max_size=14)
@@ -26,6 +26,12 @@ def test_band_finds_the_edit_distance(a, b, most):
     assert similar(np.array(a, np.uint16), np.array(b, np.uint16), 0.8) == (plain_distance(a, b) <= limit)
 
 
+@given(few_words, few_words, st.sampled_from([1, 300]))
+def test_word_counts_never_ask_for_too_many_edits(a, b, times):
+    both = bags(np.array(a * times + b * times, np.uint64), np.cumsum([0, len(a) * times, len(b) * times]))
+    assert fewest_edits(both[:1], both[1:])[0] <= plain_distance(a, b) * times
+
+
 def invented(n, rng):
     return [f"w{rng.randrange(3000)}" for _ in range(n)]
 
