@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areapanel.operators.clean import clean_tables as _clean
 from areapanel.operators.lookup import Vocabulary
 from areapanel import presets
-from areapanel.plans import census, evolution, indicators, panel, places, quality, study, typology
+from areapanel.plans import census, evolution, indicators, layer, panel, places, quality, recovery, study, typology
 from areapanel.sources import csv, geojson
 from areapanel.session import scratch_folder
 from areapanel.sources.tables import SOURCE_TABLES, StudyTables
@@ -187,6 +187,11 @@ def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return typology.feature_correlation(cluster_features(spark, folder))
 
 
+def rent_change_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each other indicator's change goes along with the change in rent."""
+    return typology.change_factors(cluster_features(spark, folder))
+
+
 def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
     return typology.pca_variance(cluster_features(spark, folder).checkpoint())
 
@@ -287,10 +292,24 @@ def dropped_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dropped_rows_report(facts, t.areas)
 
 
+def recover_area_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per area of six tables, written anew with the ids of the areas that their rows name."""
+    t = StudyTables(spark, folder)
+    names = ("household_income", "rent_prices", "sale_prices", "incidents", "place_registry", "business_census")
+    return recovery.recover_area_ids({n: getattr(t, n) for n in names}, t.areas, scratch_folder(spark, "recovered_ids"))
+
+
 # --------------------------------------------------------------------------
 # layers as files
 
 
+def source_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The first layer: every source transformed, cleaned and written; returns its profile."""
+    t, v = _tables(spark, folder)
+    sources = {name: getattr(t, name) for name in SOURCE_TABLES} | {"place_registry": t.ordered("place_registry")}
+    return layer.source_layer(sources, v, scratch_folder(spark, "source_layer"))
+
+
 def write_layers_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the business census as a CSV layer and read it back with its types.
 
