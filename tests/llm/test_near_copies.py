@@ -70,3 +70,18 @@ def test_case_and_punctuation_do_not_count_and_long_texts(spark):
     got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.group_id or 0, r.kept) for r in got) == [(0, 0, True), (1, 1, True), (2, 1, False), (4, 4, True)]
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_down_to_the_lowest_similarity_are_found(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(240):
+        base = invented((20, 100, 400)[k % 3], rng)
+        changed = list(base)
+        edits = len(base) * (10, 15, 20, 20)[k // 3 % 4] // 100
+        evenly = range(2, len(base), 5)
+        for i in evenly if k // 3 % 4 == 3 else rng.sample(range(len(base)), edits):
+            changed[i] = "changed"
+        rows += [(2 * k, " ".join(base)), (2 * k + 1, " ".join(changed))]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == {i: i // 2 * 2 for i, _ in rows}
