@@ -10,8 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from llm import bpe, fingerprints, language, mixture, near_copies, passages, tokens, toxicity, vectors
+from llm import bpe, fingerprints, language, mixture, near_copies, passages, tokens, toxicity, urls, vectors, whitening
+
+#: Rules of a small web corpus: host, path prefix and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +75,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited text and the next document."""
     return fingerprints.fingerprint_neighbours(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules for hosts and paths allow the URL of each page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the principal components of all, with unit variance."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -22,6 +22,7 @@ SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BYTE = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
+_SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -92,8 +93,18 @@ def words(column: pa.Array) -> Words:
     low, low_bounds = utf8(lower)
     if not np.array_equal(bounds, low_bounds):
         low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    return _hashed(low, bounds, _WORD_BYTE[data])
+
+
+def spaced_words(column: pa.Array) -> Words:
+    """The longest runs of anything but ASCII white space in each text of a column; case counts."""
+    data, bounds = utf8(column)
+    return _hashed(data, bounds, ~_SPACE[data])
+
+
+def _hashed(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
+    """Words of texts that begin and end at ``bounds``, given which bytes belong to words."""
     n = len(data)
-    inside = _WORD_BYTE[data]
     first = np.zeros(n + 1, bool)
     first[bounds] = True  # a text's first byte never continues the text before it
     before = np.concatenate(([False], inside[:-1])) if n else inside
@@ -102,7 +113,7 @@ def words(column: pa.Array) -> Words:
     ends = np.flatnonzero(inside & (~after | first[1:])) + 1
     up, down = _power_tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[low] * up[:n], out=sums[1:], dtype=np.uint64)
+    np.cumsum(_BYTE_CODE[data] * up[:n], out=sums[1:], dtype=np.uint64)
     codes = mix((sums[ends] - sums[starts]) * down[starts])
     offsets = np.searchsorted(starts, bounds)
     shift = np.repeat(bounds[:-1], np.diff(offsets))
