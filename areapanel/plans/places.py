@@ -64,6 +64,20 @@ def first_in_order(df: DataFrame, keys: list[str], columns, order: str = ORDER_C
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
+def loaded_years(
+    registry: DataFrame,
+    min_year: int = presets.STUDY_YEARS[0],
+    filters: Mapping[str, Mapping[str, tuple]] = presets.REGISTRY_LOAD_FILTERS,
+) -> DataFrame:
+    """The rows that each registry loads, with the ``years`` in which their place was active (null for none)."""
+    # each timestamp is parsed once, in a projection of its own
+    parsed = registry.filter(load_filter(filters)).withColumns(
+        {"_start": iso_year("created"), "_end": iso_year("modified")}
+    )
+    years = year_range("_start", "_end", min_year).alias("years")
+    return parsed.select("registro", "id", years, *PLACE_COLUMNS, ORDER_COL)
+
+
 def registry_years(
     registry: DataFrame,
     min_year: int = presets.STUDY_YEARS[0],
@@ -76,19 +90,20 @@ def registry_years(
     empty range or a missing year gives one row with null ``anyo``); then,
     per (registro, id, anyo), the first row in table order survives, so a
     place keeps one classification per year and repeated rows collapse.
+
+    Of the rows with the same place and years only the first can survive, so it is
+    chosen before the expansion, and one row per place and interval is shuffled.
+    An interval then gives the years that no earlier one of the same place has; a
+    place has few of them, as they lie within the span of the data.
     """
-    # each timestamp is parsed once, in a projection, before the expansion
-    loaded = registry.filter(load_filter(filters)).withColumns(
-        {"_start": iso_year("created"), "_end": iso_year("modified")}
+    loaded = loaded_years(registry, min_year, filters)
+    intervals = first_in_order(loaded, ["registro", "id", "years"], [*PLACE_COLUMNS, ORDER_COL])
+    years = F.coalesce("years", F.array(F.lit(None).cast("bigint")))
+    earlier = Window.partitionBy("registro", "id").orderBy(ORDER_COL).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.flatten(F.collect_list(years).over(earlier))
+    return intervals.withColumn("new", F.array_except(years, taken)).select(
+        "registro", "id", F.explode("new").alias("anyo"), *PLACE_COLUMNS
     )
-    expanded = loaded.select(
-        "registro",
-        "id",
-        F.explode_outer(year_range("_start", "_end", min_year)).alias("anyo"),
-        *PLACE_COLUMNS,
-        ORDER_COL,
-    )
-    return first_in_order(expanded, PLACE_YEAR, PLACE_COLUMNS)
 
 
 def places_by_year(
@@ -138,6 +153,7 @@ def merge_registry_snapshot(
     snapshot: DataFrame,
     min_year: int = presets.STUDY_YEARS[0],
     filters: Mapping[str, Mapping[str, tuple]] = presets.REGISTRY_LOAD_FILTERS,
+    buckets: int = 64,
 ):
     """Upsert a snapshot of registry rows into a stored place-year table.
 
@@ -147,12 +163,15 @@ def merge_registry_snapshot(
     version in ``store`` (a ``TableStore``), so readers never see a half
     merge, and applying the same snapshot again changes nothing.
     ``snapshot`` must carry ``ORDER_COL``.
+
+    Places lie in buckets, and only buckets with a place of the snapshot are
+    read and written. The first merge into a table without buckets lays it
+    out in ``buckets`` of them.
     """
-    stored = store.read(table)
-    keys = snapshot.select("registro", "id").distinct()
-    kept = stored.join(keys, ["registro", "id"], "left_anti")
-    fresh = registry_years(snapshot, min_year, filters)
-    return store.write(table, kept.unionByName(fresh.select(*stored.columns)))
+    place = ["registro", "id"]
+    if store.latest(table).keys != place:
+        store.write_buckets(table, store.read(table), place, buckets)
+    return store.replace_keys(table, snapshot.select(*place), registry_years(snapshot, min_year, filters))
 
 
 def place_counts(places: DataFrame) -> DataFrame:

@@ -66,17 +66,31 @@ def source_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all([column_profile(name, df) for name, df in tables.items()])
 
 
+def _first_files(df: DataFrame, n: int) -> DataFrame:
+    """The files at the beginning of a table that have ``n`` rows together; others are not opened."""
+    file = F.col(f"{ORDER_COL}.file")
+    missing = n
+    # the scan writes local paths with one slash, the listing with three
+    names = sorted(name.replace("file:///", "file:/", 1) for name in df.inputFiles())
+    for name in names[:-1]:
+        missing -= df.where(file == name).limit(missing).count()
+        if missing <= 0:
+            return df.where(file <= name)
+    return df
+
+
 def preview_rows(tables: Mapping[str, DataFrame], n: int = 3) -> DataFrame:
     """The first ``n`` rows of each table in table order, as JSON objects.
 
-    Tables must carry ``ORDER_COL``. Each table contributes a top-n by its
-    order (a bounded ``TakeOrderedAndProject``, not a sort of the table); the
-    position window then runs over at most n rows per table.
+    Tables must carry ``ORDER_COL``. Of each table only the files that hold its
+    first rows are read, and they give a top-n by its order (a bounded
+    ``TakeOrderedAndProject``, not a sort); the position window then runs
+    over at most n rows per table.
     """
     frames = []
     for name, df in tables.items():
         cols = [c for c in df.columns if c != ORDER_COL]
-        first = df.orderBy(ORDER_COL).limit(n).select(
+        first = _first_files(df, n).orderBy(ORDER_COL).limit(n).select(
             F.lit(name).alias("table_name"),
             F.col(ORDER_COL).alias("_order"),
             F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("row_json"),

@@ -28,8 +28,3 @@ def read_changelog(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.read.parquet(root).withColumn("batch", F.col("batch").cast("long"))
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch long")
-
-
-def earlier_batches(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
-    """Batches before ``batch_id`` (a replayed batch never sees its own output)."""
-    return read_changelog(spark, root, schema).filter(F.col("batch") < batch_id)

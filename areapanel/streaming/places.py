@@ -1,32 +1,38 @@
 """Active-place counts per area, year and category, maintained from a registry stream.
 
-Each arriving registry row is loaded, expanded over its active years and
-keyed by (registro, id, anyo) exactly as in ``registry_years``. Only the
-first arriving row of a key may count, so a stateful ``min_by`` keeps, per
-key, the row with the smallest arrival order (file modification time, file,
-row position); later rows never change it. No watermark is set: the state
-holds one row per place-year, as a batch deduplication would.
-
-Every micro-batch emits the first rows of the keys it touched. The sink
-stores them in a changelog and keeps as new only the keys no earlier batch
-emitted; those new first rows go through the places rules (registry
-exclusion, recoding, deny-list, study years, area, coordinate box) and
+Each arriving registry row is loaded and keyed by place, with its active years
+as in ``registry_years``. Only the first arriving row of a place and year may
+count. The state of a place is the set of its years that have been seen, so a row
+is emitted once, for each year that is new, and later rows never change
+it. Within a batch the arrival order (file modification time, file, row position)
+decides. No watermark is set: the state keeps every place, as a batch
+deduplication would.
+
+The first rows of a batch go through the places rules (registry
+exclusion, recoding, deny-list, study years, area, coordinate box), and
 their counts are stored as the batch's increments. The current counts are
 the sum of the increments; replays rewrite the same batch, so restarts
-never lose or double a place.
+never lose or double a place. A batch costs no more as the stream grows older.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from areapanel.operators.lookup import Vocabulary
 from areapanel.plans import places
+from areapanel.session import ship_by_value
 from areapanel.streaming import changelog
 
+ship_by_value(__name__)
+
 _FIRST = (
     "registro string, id bigint, anyo bigint, nombre string, id_barrio bigint, nom_barrio string, "
     "tipo_lugar string, geo_epgs_25831_x double, geo_epgs_25831_y double, geo_epgs_4326_x double, "
@@ -35,6 +41,22 @@ _FIRST = (
 _COUNTS = "anyo bigint, id_barrio bigint, categoria_lugar string, places bigint"
 
 
+def _new_years(place: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first row of a place for each year that it was not seen in before; -1 stands for no year."""
+    seen = set(state.get[0]) if state.exists else set()
+    first: dict[int, tuple] = {}
+    for rows in arrived:
+        columns = (rows[c] for c in ("years", "time", "file", "row", *places.PLACE_COLUMNS))
+        for years, time, file, row, *values in zip(*columns):
+            for year in [-1] if years is None else years:
+                if year not in seen and (year not in first or (time, file, row) < first[year][0]):
+                    first[int(year)] = (time, file, row), values
+    if first:
+        state.update((sorted(seen | set(first)),))
+        found = [(*place, None if year < 0 else year, *values) for year, (_, values) in sorted(first.items())]
+        yield pd.DataFrame(found, columns=[*places.PLACE_YEAR, *places.PLACE_COLUMNS], dtype=object)
+
+
 def start(
     spark: SparkSession,
     source: str,
@@ -47,7 +69,7 @@ def start(
 ) -> StreamingQuery:
     """Start the stream over the registry Parquet files arriving in ``source``.
 
-    ``sink`` holds two changelogs: ``first_rows`` and ``counts``.
+    ``sink`` holds a changelog, ``counts``.
     """
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     ordered = rows.withColumn(
@@ -58,20 +80,17 @@ def start(
             F.col("_metadata.row_index").alias("row"),
         ),
     )
-    first = places.registry_years(ordered)
-    first_rows, counts = f"{sink}/first_rows", f"{sink}/counts"
+    loaded = places.loaded_years(ordered).select("*", f"{places.ORDER_COL}.*").drop(places.ORDER_COL)
+    first = loaded.groupBy("registro", "id").applyInPandasWithState(
+        _new_years, _FIRST, "years array<bigint>", "append", GroupStateTimeout.NoTimeout
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        seen = changelog.earlier_batches(session, first_rows, _FIRST, batch_id).select(*places.PLACE_YEAR)
-        changelog.write_batch(batch, first_rows, batch_id)
-        emitted = session.read.parquet(changelog.batch_path(first_rows, batch_id))
-        new = emitted.join(seen, places.PLACE_YEAR, "left_anti")
-        increments = places.place_counts(places.places_by_year(new, vocab))
-        changelog.write_batch(increments, counts, batch_id)
+        increments = places.place_counts(places.places_by_year(batch, vocab))
+        changelog.write_batch(increments, f"{sink}/counts", batch_id)
 
     writer = (
-        first.writeStream.outputMode("update")
+        first.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )

@@ -42,6 +42,22 @@ def test_year_text(spark):
     assert [r.a for r in got] == [[2016, 2017, 2018], [2015, 2016], None, None, None, None, None]
 
 
+def test_first_row_wins_year_by_year(spark):
+    # made-up place with overlapping intervals, a repeated row and a row without years
+    intervals = [("2016", "2018"), ("2015", "2017"), ("2016", "2018"), (None, "2018"), ("2019", "2019")]
+    rows = [
+        ("culture", 1, start and f"{start}-03-01T00:00:00", f"{end}-04-01T00:00:00", f"row {i}", (("f", i)))
+        for i, (start, end) in enumerate(intervals)
+    ]
+    df = spark.createDataFrame(
+        rows, "registro string, id long, created string, modified string, nombre string, _table_order struct<file:string,row:long>"
+    )
+    for name in set(places.PLACE_COLUMNS) - {"nombre"}:
+        df = df.withColumn(name, F.lit(None).cast("string"))
+    got = {r.anyo: r.nombre for r in places.registry_years(df, 2014, {}).collect()}
+    assert got == {2016: "row 0", 2017: "row 0", 2018: "row 0", 2015: "row 1", None: "row 3", 2019: "row 4"}
+
+
 def test_distinct_places_estimate(spark, sf01):
     p = jobs.places_by_year(spark, sf01)
     exact = p.groupBy("anyo", "id_barrio").agg(F.count_distinct("id").alias("exact"))

@@ -85,3 +85,10 @@ def test_panel_reads_only_needed_columns_and_years(spark, sf001):
     income_scan = [line for line in plan.split("\n") if "household_income.parquet" in line][0]
     assert "ReadSchema: struct<anyo:bigint,id_barrio:bigint,importe_eur_anyo:string>" in income_scan
     assert "GreaterThanOrEqual(anyo,2015)" in income_scan and "LessThanOrEqual(anyo,2018)" in income_scan
+
+
+def test_registry_rows_are_shuffled_before_their_years_are_expanded(spark, sf001):
+    plan = _plan(jobs.registry_years(spark, sf001)).split("\n")
+    expansion = [i for i, line in enumerate(plan) if "Generate explode" in line]
+    exchanges = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert len(expansion) == 1 and len(exchanges) == 2 and expansion[0] < min(exchanges)

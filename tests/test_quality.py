@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import math
+import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
 from areapanel import jobs
 from areapanel.plans import quality
-from areapanel.sources.tables import SOURCE_TABLES
+from areapanel.sources.tables import SOURCE_TABLES, load_table
 from tests.oracle import assert_matches
 
 
@@ -50,3 +52,19 @@ def test_preview_rows(spark, request, which):
             row = got[(name, pos)]
             assert row.keys() == expected.keys()
             assert all(_same(row[k], expected[k]) for k in expected), (name, pos)
+
+
+def test_preview_opens_only_the_first_files(spark):
+    folder = tempfile.mkdtemp(prefix="preview-")
+    for part in range(5):
+        rows = spark.range(part * 2, part * 2 + 2).coalesce(1)
+        rows.write.mode("append").parquet(f"{folder}/t.parquet")
+    names = sorted(name for name in os.listdir(f"{folder}/t.parquet") if name.endswith(".parquet"))
+    table = load_table(spark, folder, "t", with_order=True)
+    expected = [pq.read_table(f"{folder}/t.parquet/{name}").column("id").to_pylist() for name in names]
+    for name in names[2:]:  # whatever reads these fails
+        with open(f"{folder}/t.parquet/{name}", "r+b") as file:
+            file.write(b"made-up damage")
+            file.truncate(14)
+    got = quality.preview_rows({"t": table}, 3).orderBy("position").collect()
+    assert [json.loads(r.row_json)["id"] for r in got] == (expected[0] + expected[1])[:3]

@@ -71,6 +71,11 @@ def test_place_stream_counts_first_arrival_only(spark):
             (2, "2017-01-01T00:00:00", "2018-01-01T00:00:00", "N", 7, "A", "Others", 1.0, 2.0, *place, "culture"),
             (2, "2017-01-01T00:00:00", "2018-01-01T00:00:00", "N", 7, "A", "Museums", 1.0, 2.0, *place, "culture"),
         ],
+        # place 1 again with one more year, which is new; a place without years never counts
+        [
+            (1, "2016-03-01T00:00:00", "2018-05-01T00:00:00", "M", 7, "A", "Museums", 1.0, 2.0, *place, "culture"),
+            (3, None, "2018-05-01T00:00:00", "M", 7, "A", "Museums", 1.0, 2.0, *place, "culture"),
+        ],
     ]
     src = f"{root}/source"
     schema = spark.createDataFrame([], REGISTRY).schema
@@ -80,5 +85,5 @@ def test_place_stream_counts_first_arrival_only(spark):
         q.awaitTermination()
     got = {(r.anyo, r.id_barrio, r.categoria_lugar): r.places for r in place_stream.current(spark, f"{root}/sink").collect()}
     # place 2's first row in the second batch is "Others" (denied), so it never counts
-    assert got == {(2016, 7, "cultura"): 1, (2017, 7, "cultura"): 1}
-    assert place_stream.current(spark, f"{root}/sink").agg(F.sum("places")).first()[0] == 2
+    assert got == {(2016, 7, "cultura"): 1, (2017, 7, "cultura"): 1, (2018, 7, "cultura"): 1}
+    assert place_stream.current(spark, f"{root}/sink").agg(F.sum("places")).first()[0] == 3
