@@ -81,9 +81,9 @@ def fit(docs: DataFrame, per_language: int = 300, centroids: int = 4) -> Model:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
     About ``per_language`` documents of each language, chosen by the hash of
-    their text, place its centroids. Without any rows the model is empty.
+    ``doc_id`` and text, place its centroids; of many equal texts some are chosen. Without any rows the model is empty.
     """
-    known = docs.select("text", "lang").where("text is not null and lang is not null")
+    known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(BUCKETS, np.int64)
@@ -110,8 +110,8 @@ def fit(docs: DataFrame, per_language: int = 300, centroids: int = 4) -> Model:
                 rows = vectors(gram_counts(some["text"]), idf).astype(np.float32)
                 yield pa.RecordBatch.from_arrays([some["lang"], pa.array([r.tobytes() for r in rows])], ["lang", "row"])
 
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < part * 1_000_003
-    sample = known.where(chosen).mapInArrow(sampled, "lang string, row binary").collect()
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < part * 1_000_003
+    sample = known.where(chosen).drop("doc_id").mapInArrow(sampled, "lang string, row binary").collect()
     languages, places = [], []
     for lang in sorted(sizes):
         rows = np.array([np.frombuffer(r.row, np.float32) for r in sample if r.lang == lang])

@@ -109,6 +109,7 @@ def mix(
     limit: float = 2,
     tolerance: float = 1e-6,
     steps: int = 60,
+    carried: str | None = None,
 ) -> DataFrame:
     """How often to take each document so that sources meet their targets.
 
@@ -116,13 +117,15 @@ def mix(
     source is a source of its own. Returns one row per input row: ``doc_id``,
     ``source``, ``size``, ``source_size``, ``target`` (of its source), ``rate``
     and ``copies``. A document has at most ``limit`` copies, a whole number.
-    Empty documents have one copy, as they add no words. Reruns agree.
+    Empty documents have one copy, as they add no words. Reruns agree. A column
+    named by ``carried``, say the whole document, stays with its row.
 
     Rates become copies by carrying the words still owed from the longer to
     the shorter documents, in groups of about ``ROUNDED_TOGETHER``, so each
     group ends within half of its shortest document of what it owes.
     """
-    sized = sized.select("doc_id", "source", "size")
+    extra = [carried] if carried else []
+    sized = sized.select("doc_id", "source", "size", *extra)
     known = sized.groupBy("source").agg(
         F.sum("size").alias("size"), F.max("size").alias("longest"), F.count("*").alias("docs")
     )
@@ -159,13 +162,14 @@ def mix(
                 if taken[i] < rate[i] and owed >= size[i] / 2:
                     taken[i] += 1
                     owed -= size[i]
-            kept = batch.select(["doc_id", "source", "size", "source_size", "target"])
+            kept = batch.select(["doc_id", "source", "size", "source_size", "target", *extra])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(rate), pa.array(taken.astype(np.int32))], [*kept.schema.names, "rate", "copies"]
             )
 
-    order = F.xxhash64("doc_id")
+    order = F.xxhash64("doc_id", *extra)
     kind = sized.schema["doc_id"].dataType.simpleString()
+    also = "".join(f"{name} {sized.schema[name].dataType.simpleString()}, " for name in extra)
     return (
         numbered.withColumn("part", F.pmod(order, F.col("parts")).cast("int"))
         .withColumn("order", order)
@@ -173,7 +177,7 @@ def mix(
         .sortWithinPartitions("source_no", "part", F.desc("size"), "order", "doc_id")
         .mapInArrow(
             copies,
-            f"doc_id {kind}, source string, size long, source_size long, target double, rate double, copies int",
+            f"doc_id {kind}, source string, size long, source_size long, target double, {also}rate double, copies int",
         )
     )
 

@@ -10,6 +10,7 @@ given to sections by a stated rule.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: characters, the earliest of equals; "share": every section, by its part of the characters.
 RULES = ("first", "most", "share")
 
+#: Very long white space, but for its last character if a word follows, which that goes with. Python counts
+#: four control characters as white space that the vocabulary's pattern does not.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}(?=[^\S\x1c-\x1f][\S\x1c-\x1f]|\Z)")
+
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
@@ -47,6 +52,16 @@ def encoding(file_name: str) -> tiktoken.Encoding:
     return _encodings[file_name]
 
 
+def encode_whole(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of any text. The encoder's pattern fails on very long white space, which is merged by itself."""
+    ids, done = [], 0
+    for found in LONG_SPACE.finditer(text):
+        ids += bpe.encode_ordinary(text[done : found.start()])
+        ids += bpe._encode_single_piece(found.group())
+        done = found.end()
+    return ids + bpe.encode_ordinary(text[done:])
+
+
 def token_ends(text: str, token_bytes: np.ndarray) -> np.ndarray:
     """Code points of ``text`` up to the end of each token; a letter split among tokens counts for its first."""
     data = np.frombuffer(text.encode(), np.uint8)
@@ -100,7 +115,7 @@ def section_tokens(docs: DataFrame, section_chars: Column, rank_file: str, rule:
         for batch in slices(batches, "text"):
             totals, parts = [], []
             for text, lengths in zip(batch["text"].to_pylist(), batch["section_chars"].to_pylist(), strict=True):
-                ids = np.asarray(bpe.encode_ordinary(text), np.int64)
+                ids = np.asarray(encode_whole(bpe, text), np.int64)
                 borders = np.cumsum(np.asarray(lengths or [], np.int64))
                 if not len(borders) or borders[-1] < len(text):
                     borders = np.append(borders, len(text))

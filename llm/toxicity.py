@@ -158,12 +158,22 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int = 60_000) -> DataFrame:
+    """``text`` and ``toxic`` of labelled documents, of at most about ``most_rows`` labels, chosen by their ids.
+
+    The chosen labels are few enough to be sent to all tasks, so texts stay where they are.
+    """
+    labels = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)").dropDuplicates()
+    part = min(1.0, most_rows / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+
+
 def score_held_out(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the labels of four fifths of the documents and score all documents.
 
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted``.
     """
     out = F.coalesce(held_out(5, 0), F.lit(False))
-    labelled = labels.where(~out).select("doc_id", "toxic").dropDuplicates()
-    model = fit(docs.select("doc_id", "text").join(labelled, "doc_id"))
+    model = fit(labelled_texts(docs, labels.where(~out)))
     return score(docs.select("doc_id", out.alias("held_out"), "text"), model)

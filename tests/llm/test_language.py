@@ -40,3 +40,9 @@ def test_rejection_and_missing_languages(spark):
     nothing = fit(docs.where("lang is null"))
     assert {r.lang_pred for r in predict(docs.select("doc_id", "text"), nothing).collect()} == {UNKNOWN}
     assert predict_held_out(docs.limit(0)).count() == 0
+
+
+def test_language_of_many_equal_texts_is_learned(spark):
+    rows = [(i, WORDS["es"], "es") for i in range(3000)] + [(5000 + i, WORDS["en"], "en") for i in range(50)]
+    model = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(model.languages) == {"en", "es"}

@@ -24,3 +24,24 @@ def test_whole_pipeline_decodes_to_its_texts(spark, sf001):
     assert encoded.columns == ["doc_id", "lang", "source", "token_ids", "decodes"]
     counts = encoded.agg(F.count("*").alias("rows"), F.sum(F.col("decodes").cast("int")).alias("right")).first()
     assert counts.rows == counts.right > 0
+
+
+def test_odd_rows_and_clashing_columns(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
+    # made-up rows: null and repeated ids, null and empty texts
+    odd = [(None, "one text without an id", "en", None, 22), (7001, None, "en", "web", 0), (7002, "", "en", "web", 0)]
+    odd += [(7003, "two rows that have the same id", "en", "web", 30)] * 2
+    docs = docs.unionByName(spark.createDataFrame(odd, docs.schema))
+    extra = ["length", "score", "predicted", "features", "copies", "copy", "document", "size", "ids", "row"]
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in extra}).checkpoint()
+    kept = corpus_pipeline.drop_toxic(spark, docs, sf001)
+    assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
+    assert kept.where("doc_id is null or doc_id > 7000").count() == 5
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf001)
+    assert mixed.columns == docs.columns and mixed.join(docs, docs.columns[5:], "left_anti").where("doc_id is not null").isEmpty()
+    counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert counts[7001] == counts[7002] == 1 and counts.get(7003, 0) <= 4
+    single = corpus_pipeline.drop_near_copies(spark, docs, sf001)
+    cut = corpus_pipeline.cut_repeated_passages(spark, single, sf001)
+    assert cut.columns == docs.columns
+    assert cut.where("doc_id is null or doc_id > 7000").count() == 5

@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from llm.tokens import SPLIT_PATTERN, attribute, line_tokens, read_ranks, section_tokens
+from llm.tokens import SPLIT_PATTERN, attribute, encode_whole, line_tokens, read_ranks, section_tokens
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TEXTS = {1: "One line\n\n\nand  another 日本語\n", 2: "", 3: None, 4: "x" * 9, 5: "word né 😀\n" * 20_000, 6: "\n"}
@@ -60,3 +60,11 @@ def test_missing_sections_and_no_rows(spark):
     assert line_tokens(docs.limit(0), RANKS).count() == 0
     with pytest.raises(ValueError, match="rule"):
         section_tokens(docs, parts, RANKS, "last")
+
+
+def test_very_long_white_space(spark, bpe):
+    text = "a" + " " * 2_000_000 + "b\n" + "\t" * 20_000 + "\x1c" + " " * 12_000
+    row = line_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS).first()
+    assert row.n_tokens == sum(row.section_tokens)
+    short = "a" + " " * 12_000 + "b\n" + "\u00a0" * 11_000 + "\x1c " + " " * 12_000
+    assert encode_whole(bpe, short) == bpe.encode_ordinary(short)
