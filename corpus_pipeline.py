@@ -24,34 +24,46 @@ from llm.staging import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are scored below 0.5 by a model of ``labels``; labels outside ``docs`` are not used."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").dropDuplicates()
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    text = F.col("text").alias("whole_text")
-    scored = toxicity.score(docs.select("*", text), model).where("predicted = 0")
-    return scored.withColumnRenamed("whole_text", "text").select(*docs.columns)
+    """Keep documents that are scored below 0.5 by a model of ``labels``; labels outside ``docs`` are not used.
+
+    Each row is scored by itself, whatever its ``doc_id``; null texts count as empty, which are clean.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = toxicity.fit(toxicity.labelled_texts(docs, labels))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text")
+    return toxicity.score(rows, model).where("predicted = 0").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of near copies."""
+    """Keep the document with the smallest ``doc_id`` of each group of near copies.
+
+    Documents without words or ``doc_id`` stay. Rows that share a ``doc_id`` stay or go together.
+    """
     return near_copies.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated passages out of texts; ``n_chars`` follows, and a document left empty stays as it is."""
+    """Take repeated passages out of texts; ``n_chars`` follows, and a document left empty stays as it is.
+
+    Null texts and rows without a ``doc_id`` stay unchanged; other columns are kept.
+    """
     return passages.cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document as often as the mixture takes it; copies are equal rows."""
-    sized = stage(docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size")), "sizes")
-    copies = mixture.mix(sized).select("doc_id", "copies").where("copies > 0")
-    mixed = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return mixed.select(*docs.columns)
+    """Repeat each document as often as the mixture takes it; copies are equal rows.
+
+    Rows with a null or repeated ``doc_id`` are documents like others. Null
+    sources are one source. Documents without words stay once.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    sized = docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"), row)
+    mixed = mixture.mix(sized, carried="document")
+    return mixed.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text; null texts have none and decode to nothing."""
     ranks = rank_file("byte_bpe_multi_50k.tiktoken")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     encoded = bpe.encode(docs.withColumn("digest", digest), ranks)
