@@ -143,12 +143,12 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
         "distinct-texts",
     )
     texts = read.select(F.col("doc_id").alias("node"), "codes")
-    buckets = stage(
-        nodes.select("node", F.posexplode("samples")).select("node", F.xxhash64("pos", "col").alias("bucket")), "buckets"
-    )
+    buckets = nodes.select("node", F.posexplode("samples")).select("node", F.xxhash64("pos", "col").alias("bucket"))
+    leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    # most samples belong to one text only and go no further
+    shared = stage(buckets.join(leaders.where("leader < last").drop("last"), "bucket"), "shared-buckets")
 
-    leaders = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    led = buckets.join(leaders, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    led = shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     for side in ("a", "b"):
         led = led.join(nodes.select("node", "n_words").toDF(side, f"n_{side}"), side)
     led = led.where(F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b")).select("a", "b")
@@ -166,7 +166,7 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(node[i[near]]), pa.array(node[j[near]])], ["a", "b"])
 
     # buckets whose texts are all in one group need no more comparing
-    grouped = buckets.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = shared.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     grouped = grouped.join(mixed.where("low <> high").select("bucket"), "bucket", "left_semi")
     dealt = deal(stage(grouped, "mixed-buckets"), "bucket", "node").join(nodes.drop("same", "samples"), "node")
