@@ -12,8 +12,9 @@ every fifth word changed, still agree in one: in trials with texts of 10 to
 Texts that agree in a sample are candidates, and a banded alignment of their
 words decides. First each candidate is aligned with one text of its bucket,
 which joins even very large groups with few alignments. Then the texts of a
-bucket that are still apart are compared pairwise, so no candidate is lost. Of these
-pairs, only those are aligned whose word counts allow so few edits; many texts
+bucket that are still apart are compared pairwise, so no candidate is lost. They meet in
+blocks of bounded size, and a pair leaves its task only if it is a link. Only those
+pairs are aligned whose word counts allow so few edits; many texts
 that share nothing but a passage never get that far.
 """
 
@@ -143,7 +144,9 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
         "distinct-texts",
     )
     texts = read.select(F.col("doc_id").alias("node"), "codes")
-    buckets = nodes.select("node", F.posexplode("samples")).select("node", F.xxhash64("pos", "col").alias("bucket"))
+    buckets = nodes.select("node", F.posexplode("samples")).select(
+        "node", F.col("pos").alias("sample"), F.xxhash64("pos", "col").alias("bucket")
+    )
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     # most samples belong to one text only and go no further
     shared = stage(buckets.join(leaders.where("leader < last").drop("last"), "bucket"), "shared-buckets")
@@ -156,24 +159,39 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     first = stage(components(links), "near-copy-groups")
 
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between texts of a block that are in different groups; a pair counts in the first bucket it shares."""
         for batch in whole_blocks(batches):
-            node, group, size = (batch[c].to_numpy() for c in ("node", "component", "n_words"))
+            node, leader, group, size, sample = (
+                batch[c].to_numpy() for c in ("node", "leader", "component", "n_words", "sample")
+            )
             bag = np.frombuffer(b"".join(batch["bag"].to_pylist()), np.uint8).reshape(-1, BAG)
+            every = batch["samples"].flatten().to_numpy().reshape(-1, SAMPLES)
+            codes = batch["codes"]
             for i, j in pairs(batch):
-                near = (group[i] != group[j]) & (np.minimum(size[i], size[j]) >= least * np.maximum(size[i], size[j]))
+                # pairs with the leader have been aligned before
+                near = (group[i] != group[j]) & (node[i] != leader[i]) & (node[j] != leader[j])
+                near &= np.minimum(size[i], size[j]) >= least * np.maximum(size[i], size[j])
                 i, j = i[near], j[near]
                 near = fewest_edits(bag[i], bag[j]) <= (1 - least) * np.maximum(size[i], size[j]) + 1e-9
-                yield pa.RecordBatch.from_arrays([pa.array(node[i[near]]), pa.array(node[j[near]])], ["a", "b"])
+                i, j = i[near], j[near]
+                near = (every[i] == every[j]).argmax(axis=1) == sample[i]
+                linked = [
+                    (node[x], node[y])
+                    for x, y in zip(i[near].tolist(), j[near].tolist(), strict=True)
+                    if similar(*(np.frombuffer(codes[k].as_buffer(), np.uint16) for k in (x, y)), least)
+                ]
+                a, b = zip(*linked, strict=True) if linked else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     # buckets whose texts are all in one group need no more comparing
     grouped = shared.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     grouped = grouped.join(mixed.where("low <> high").select("bucket"), "bucket", "left_semi")
-    dealt = deal(stage(grouped, "mixed-buckets"), "bucket", "node").join(nodes.drop("same", "samples"), "node")
-    rest = dealt.repartition("block").sortWithinPartitions("block").mapInArrow(apart, "a long, b long")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = stage(_aligned(rest.join(tried, ["a", "b"], "left_anti"), texts, least), "near-copies")
+    dealt = deal(stage(grouped, "mixed-buckets"), "bucket", "node")
+    dealt = dealt.join(nodes.select("node", "n_words", "bag", "samples"), "node").join(texts, "node")
+    more = stage(
+        dealt.repartition("block").sortWithinPartitions("block").mapInArrow(apart, "a long, b long"), "near-copies"
+    )
     groups = components(first.toDF("a", "b").union(more))
 
     known = stage(nodes.select("same", "node").join(groups, "node", "left"), "text-groups")
