@@ -158,26 +158,36 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     links = stage(_aligned(led, texts, least), "near-copies")
     first = stage(components(links), "near-copy-groups")
 
+    def close(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers of pairs in different groups whose word counts allow so few edits."""
+        node, leader, group, size = (batch[c].to_numpy() for c in ("node", "leader", "component", "n_words"))
+        bag = np.frombuffer(b"".join(batch["bag"].to_pylist()), np.uint8).reshape(-1, BAG)
+        for i, j in pairs(batch):
+            # pairs with the leader have been aligned before
+            near = (group[i] != group[j]) & (node[i] != leader[i]) & (node[j] != leader[j])
+            near &= np.minimum(size[i], size[j]) >= least * np.maximum(size[i], size[j])
+            i, j = i[near], j[near]
+            near = fewest_edits(bag[i], bag[j]) <= (1 - least) * np.maximum(size[i], size[j]) + 1e-9
+            yield i[near], j[near]
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of a block that are in such a pair."""
+        for batch in whole_blocks(batches):
+            found = np.zeros(len(batch), bool)
+            for i, j in close(batch):
+                found[i] = found[j] = True
+            yield batch.select(["block", "node"]).filter(pa.array(found))
+
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between texts of a block that are in different groups; a pair counts in the first bucket it shares."""
+        """Links among such pairs; each is aligned in the first bucket that its texts share."""
         for batch in whole_blocks(batches):
-            node, leader, group, size, sample = (
-                batch[c].to_numpy() for c in ("node", "leader", "component", "n_words", "sample")
-            )
-            bag = np.frombuffer(b"".join(batch["bag"].to_pylist()), np.uint8).reshape(-1, BAG)
+            node, sample, codes = batch["node"].to_numpy(), batch["sample"].to_numpy(), batch["codes"]
             every = batch["samples"].flatten().to_numpy().reshape(-1, SAMPLES)
-            codes = batch["codes"]
-            for i, j in pairs(batch):
-                # pairs with the leader have been aligned before
-                near = (group[i] != group[j]) & (node[i] != leader[i]) & (node[j] != leader[j])
-                near &= np.minimum(size[i], size[j]) >= least * np.maximum(size[i], size[j])
-                i, j = i[near], j[near]
-                near = fewest_edits(bag[i], bag[j]) <= (1 - least) * np.maximum(size[i], size[j]) + 1e-9
-                i, j = i[near], j[near]
-                near = (every[i] == every[j]).argmax(axis=1) == sample[i]
+            for i, j in close(batch):
+                first = (every[i] == every[j]).argmax(axis=1) == sample[i]
                 linked = [
                     (node[x], node[y])
-                    for x, y in zip(i[near].tolist(), j[near].tolist(), strict=True)
+                    for x, y in zip(i[first].tolist(), j[first].tolist(), strict=True)
                     if similar(*(np.frombuffer(codes[k].as_buffer(), np.uint16) for k in (x, y)), least)
                 ]
                 a, b = zip(*linked, strict=True) if linked else ((), ())
@@ -188,10 +198,12 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     grouped = grouped.join(mixed.where("low <> high").select("bucket"), "bucket", "left_semi")
     dealt = deal(stage(grouped, "mixed-buckets"), "bucket", "node")
-    dealt = dealt.join(nodes.select("node", "n_words", "bag", "samples"), "node").join(texts, "node")
-    more = stage(
-        dealt.repartition("block").sortWithinPartitions("block").mapInArrow(apart, "a long, b long"), "near-copies"
-    )
+    dealt = dealt.join(nodes.select("node", "n_words", "bag"), "node")
+    by_block = lambda rows: rows.repartition("block").sortWithinPartitions("block")
+    # few texts of a block have a partner, and only their words travel
+    few = stage(by_block(dealt).mapInArrow(candidates, "block long, node long"), "near-candidates")
+    few = dealt.join(few, ["block", "node"], "left_semi").join(nodes.select("node", "samples"), "node").join(texts, "node")
+    more = stage(by_block(few).mapInArrow(apart, "a long, b long"), "near-copies")
     groups = components(first.toDF("a", "b").union(more))
 
     known = stage(nodes.select("same", "node").join(groups, "node", "left"), "text-groups")
