@@ -198,11 +198,11 @@ def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     grouped = grouped.join(mixed.where("low <> high").select("bucket"), "bucket", "left_semi")
     dealt = deal(stage(grouped, "mixed-buckets"), "bucket", "node")
-    dealt = dealt.join(nodes.select("node", "n_words", "bag"), "node")
     by_block = lambda rows: rows.repartition("block").sortWithinPartitions("block")
     # few texts of a block have a partner, and only their words travel
-    few = stage(by_block(dealt).mapInArrow(candidates, "block long, node long"), "near-candidates")
-    few = dealt.join(few, ["block", "node"], "left_semi").join(nodes.select("node", "samples"), "node").join(texts, "node")
+    bags = dealt.join(nodes.select("node", "n_words", "bag"), "node")
+    few = stage(by_block(bags).mapInArrow(candidates, "block long, node long"), "near-candidates")
+    few = dealt.join(few, ["block", "node"], "left_semi").join(nodes.drop("same"), "node").join(texts, "node")
     more = stage(by_block(few).mapInArrow(apart, "a long, b long"), "near-copies")
     groups = components(first.toDF("a", "b").union(more))
 
