@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from areapanel.operators.clean import clean_tables as _clean
 from areapanel.operators.lookup import Vocabulary
 from areapanel import presets
-from areapanel.plans import census, evolution, indicators, layer, panel, places, quality, recovery, study, typology
+from areapanel.plans import (
+    census, evolution, forecast, indicators, labels, layer, panel, places, quality, recovery, shapes, study, typology,
+)
 from areapanel.sources import csv, geojson
 from areapanel.session import scratch_folder
 from areapanel.sources.tables import SOURCE_TABLES, StudyTables
@@ -98,6 +100,11 @@ def distinct_places_approx(spark: SparkSession, folder: str) -> DataFrame:
     return places.distinct_places_approx(places_by_year(spark, folder))
 
 
+def places_in_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Active places per map shape, found by their coordinates."""
+    return shapes.places_in_shapes(places_by_year(spark, folder), StudyTables(spark, folder).area_shapes)
+
+
 def registry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of unusable registry rows; the rows go to a side table under the checkpoint root."""
     t, v = _tables(spark, folder)
@@ -146,6 +153,12 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panel.build_panel(**panel_inputs(spark, folder))
 
 
+def indicator_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel for jobs that use its indicators only: the place registries are not read."""
+    inputs = panel_inputs(spark, folder)
+    return panel.build_panel(**inputs | {"place_counts": inputs["place_counts"].limit(0)})
+
+
 def panel_features(spark: SparkSession, folder: str) -> DataFrame:
     """The panel on its map shapes, also written as one GeoJSON FeatureCollection."""
     out = scratch_folder(spark, "panel_features")
@@ -156,23 +169,33 @@ def panel_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_long(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.panel_long(build_panel(spark, folder))
+    return panel.panel_long(indicator_panel(spark, folder))
+
+
+def panel_gaps_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicators of every area and study year, gaps filled from the area's other years."""
+    return panel.panel_gaps_filled(StudyTables(spark, folder).areas, indicator_panel(spark, folder))
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.panel_coverage(spark, StudyTables(spark, folder).areas, build_panel(spark, folder))
+    return panel.panel_coverage(spark, StudyTables(spark, folder).areas, indicator_panel(spark, folder))
 
 
 def kpi_levels_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.kpi_levels_correlation(build_panel(spark, folder))
+    return panel.kpi_levels_correlation(indicator_panel(spark, folder))
 
 
 def kpi_evolution(spark: SparkSession, folder: str) -> DataFrame:
-    return evolution.kpi_evolution(build_panel(spark, folder))
+    return evolution.kpi_evolution(indicator_panel(spark, folder))
 
 
 def kpi_evolution_any_years(spark: SparkSession, folder: str) -> DataFrame:
-    return evolution.kpi_evolution_any_years(build_panel(spark, folder))
+    return evolution.kpi_evolution_any_years(indicator_panel(spark, folder))
+
+
+def rent_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's rent per square metre expected for the last study year, next to the observed one."""
+    return forecast.rent_forecast(rent_by_area(spark, folder))
 
 
 # --------------------------------------------------------------------------
@@ -180,7 +203,7 @@ def kpi_evolution_any_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
-    return typology.cluster_features(build_panel(spark, folder))
+    return typology.cluster_features(indicator_panel(spark, folder))
 
 
 def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,6 +315,13 @@ def dropped_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dropped_rows_report(facts, t.areas)
 
 
+def unknown_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that the vocabulary lacks, with the known label each probably means."""
+    t = StudyTables(spark, folder)
+    tables = {table: getattr(t, table) for table, _, _ in labels.LABEL_COLUMNS.values()}
+    return labels.unknown_labels(tables, t.vocabulary)
+
+
 def recover_area_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per area of six tables, written anew with the ids of the areas that their rows name."""
     t = StudyTables(spark, folder)

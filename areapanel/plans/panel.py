@@ -145,6 +145,40 @@ def panel_long(panel: DataFrame, kpis=presets.KPIS) -> DataFrame:
     ).unpivot(["id_barrio", "nom_barrio", "anyo", "anyo_date"], kpis, "kpi", "value")
 
 
+def panel_gaps_filled(
+    areas: DataFrame, panel: DataFrame, years: tuple[int, int] = presets.STUDY_YEARS, kpis=presets.KPIS
+) -> DataFrame:
+    """Every area's indicators for every study year, with gaps filled from the area's other years.
+
+    A gap between two values lies on the straight line between them; one before
+    the first or after the last takes the nearest value. ``filled`` marks these. An
+    indicator of which an area has no value at all stays null. Areas without a panel row
+    appear, too.
+
+    An area's few values of an indicator lie in one array, so a single
+    grouping by area is enough for all years.
+    """
+    value = {k: F.col(k).cast("double") for k in kpis}
+    known = panel.where(F.col("anyo").between(*years)).groupBy("id_barrio").agg(
+        *[F.collect_list(F.when(v.isNotNull(), F.struct("anyo", v.alias("value")))).alias(k) for k, v in value.items()]
+    )
+    series = areas.select("id_barrio").distinct().join(known, "id_barrio", "left").select(
+        "id_barrio", F.inline(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).alias("points")) for k in kpis]))
+    )
+    rows = series.withColumn("anyo", F.explode(F.sequence(*[F.lit(y).cast("bigint") for y in years])))
+    near = rows.withColumns(
+        {
+            "before": F.array_max(F.filter("points", lambda p: p["anyo"] <= F.col("anyo"))),
+            "after": F.array_min(F.filter("points", lambda p: p["anyo"] >= F.col("anyo"))),
+        }
+    )
+    y0, v0, y1, v1 = (F.col(c) for c in ("before.anyo", "before.value", "after.anyo", "after.value"))
+    between = v0 + (v1 - v0) * (F.col("anyo") - y0) / (y1 - y0)
+    filled = F.when(y0 < y1, between).otherwise(F.coalesce(v0, v1))
+    gap = F.coalesce(y0 != F.col("anyo"), F.lit(True))
+    return near.select("id_barrio", "anyo", "kpi", filled.alias("value"), (gap & filled.isNotNull()).alias("filled"))
+
+
 def panel_coverage(
     spark: SparkSession,
     areas: DataFrame,
@@ -233,6 +267,23 @@ FROM (SELECT id_barrio, nom_barrio, anyo, anyo_date,
 UNPIVOT INCLUDE NULLS (value FOR kpi IN ({', '.join(presets.KPIS)}))
 """
 
+PANEL_GAPS_FILLED_SQL = f"""
+WITH l AS (SELECT id_barrio, anyo, kpi, value FROM ({PANEL_LONG_SQL}) WHERE value IS NOT NULL),
+s AS (SELECT id_barrio, anyo, kpi
+      FROM (SELECT DISTINCT id_barrio FROM areas)
+      CROSS JOIN (SELECT unnest(range(2015, 2019)) AS anyo)
+      CROSS JOIN (SELECT unnest([{', '.join(f"'{k}'" for k in presets.KPIS)}]) AS kpi)),
+n AS (SELECT s.*, (SELECT max(l.anyo) FROM l WHERE l.id_barrio = s.id_barrio AND l.kpi = s.kpi AND l.anyo <= s.anyo) AS y0,
+             (SELECT min(l.anyo) FROM l WHERE l.id_barrio = s.id_barrio AND l.kpi = s.kpi AND l.anyo >= s.anyo) AS y1
+      FROM s)
+SELECT n.id_barrio, n.anyo, n.kpi,
+       CASE WHEN y0 < y1 THEN a.value + (b.value - a.value) * (n.anyo - y0) / (y1 - y0)
+            ELSE coalesce(a.value, b.value) END AS value,
+       coalesce(a.value, b.value) IS NOT NULL AND y0 IS DISTINCT FROM n.anyo AS filled
+FROM n LEFT JOIN l a ON a.id_barrio = n.id_barrio AND a.kpi = n.kpi AND a.anyo = y0
+LEFT JOIN l b ON b.id_barrio = n.id_barrio AND b.kpi = n.kpi AND b.anyo = y1
+"""
+
 PANEL_COVERAGE_SQL = f"""
 WITH l AS ({PANEL_LONG_SQL}),
 y AS (SELECT unnest(range(2015, 2019)) AS anyo),

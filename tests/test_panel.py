@@ -15,6 +15,7 @@ CASES = [
     (jobs.category_mix, census.CATEGORY_MIX_SQL),
     (jobs.panel_long, panel.PANEL_LONG_SQL),
     (jobs.panel_coverage, panel.PANEL_COVERAGE_SQL),
+    (jobs.panel_gaps_filled, panel.PANEL_GAPS_FILLED_SQL),
     (jobs.kpi_evolution, evolution.KPI_EVOLUTION_SQL),
     (jobs.kpi_evolution_any_years, evolution.KPI_EVOLUTION_ANY_YEARS_SQL),
 ]
@@ -47,6 +48,18 @@ def test_panel_indicators_and_place_counts(spark, request, which):
     )
 
 
+def test_gaps_lie_between_their_neighbours(spark):
+    areas = spark.createDataFrame([(1,), (2,), (3,)], "id_barrio bigint")
+    rows = [(1, 2015, 10.0), (1, 2018, 16.0), (2, 2016, 5.0), (2, 2017, None), (2, 2014, 99.0)]
+    p = spark.createDataFrame(rows, "id_barrio bigint, anyo bigint, renta double")
+    got = sorted(map(tuple, panel.panel_gaps_filled(areas, p, kpis=["renta"]).drop("kpi").collect()))
+    assert got == [
+        (1, 2015, 10.0, False), (1, 2016, 12.0, True), (1, 2017, 14.0, True), (1, 2018, 16.0, False),
+        (2, 2015, 5.0, True), (2, 2016, 5.0, False), (2, 2017, 5.0, True), (2, 2018, 5.0, True),
+        *[(3, y, None, False) for y in range(2015, 2019)],
+    ]
+
+
 def test_category_mix_rows_sum_to_one(spark, sf01):
     mix = jobs.category_mix(spark, sf01)
     total = sum(F.col(c) for c in presets.BUSINESS_CATEGORIES)
