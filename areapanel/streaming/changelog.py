@@ -1,4 +1,4 @@
-"""An exactly-once changelog sink for ``foreachBatch``.
+"""Streams of Parquet files, and an exactly-once changelog sink for ``foreachBatch``.
 
 Each micro-batch's output is written under ``<root>/batch=<id>``. A batch
 that Spark replays after a failure has the same id and the same input, so
@@ -12,6 +12,15 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def read_files(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """The Parquet files arriving in ``source``, so many a batch; with None, all that have arrived."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -33,16 +33,17 @@ def start(
     vocab: Vocabulary,
     checkpoint: str,
     sink: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files arriving in ``source``.
 
     ``checkpoint`` keeps the offsets and the running sums; ``sink`` holds
     the changelog. With ``available_now`` the query processes what is there
-    and stops, which is how a scheduled job would run it.
+    and stops, which is how a scheduled job would run it. With ``files_per_batch``
+    None a batch takes all files that have arrived.
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    rows = changelog.read_files(spark, source, schema, files_per_batch)
     totals = counted_incidents(rows, vocab).groupBy(*AREA_YEAR).agg(F.sum("num_incidentes").alias("num_incidentes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -1,62 +1,36 @@
 """Active-place counts per area, year and category, maintained from a registry stream.
 
-Each arriving registry row is loaded and keyed by place, with its active years
+Each arriving registry row is loaded and expanded over its active study years
 as in ``registry_years``. Only the first arriving row of a place and year may
-count. The state of a place is the set of its years that have been seen, so a row
-is emitted once, for each year that is new, and later rows never change
-it. Within a batch the arrival order (file modification time, file, row position)
-decides. No watermark is set: the state keeps every place, as a batch
-deduplication would.
-
-The first rows of a batch go through the places rules (registry
-exclusion, recoding, deny-list, study years, area, coordinate box), and
-their counts are stored as the batch's increments. The current counts are
-the sum of the increments; replays rewrite the same batch, so restarts
-never lose or double a place. A batch costs no more as the stream grows older.
+count. A stateful aggregate keeps that row's area and category, and the batches
+in which the place and year came first and last; where both are the present
+batch, the place is new and is counted, and later rows never change it. Within a
+batch the arrival order (file modification time, file, row position, or a column
+of the source) decides. No watermark is set: the state keeps every place and study
+year, as a batch deduplication would, but none of the place's texts.
+
+The first rows go through the places rules (registry exclusion, recoding,
+deny-list, study years, area, coordinate box), and their counts are stored as the
+batch's increments. The current counts are the sum of the increments; replays
+rewrite the same batch, so restarts never lose or double a place. A batch reads no
+earlier batch again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from areapanel import presets
 from areapanel.operators.lookup import Vocabulary
 from areapanel.plans import places
-from areapanel.session import ship_by_value
 from areapanel.streaming import changelog
 
-ship_by_value(__name__)
-
-_FIRST = (
-    "registro string, id bigint, anyo bigint, nombre string, id_barrio bigint, nom_barrio string, "
-    "tipo_lugar string, geo_epgs_25831_x double, geo_epgs_25831_y double, geo_epgs_4326_x double, "
-    "geo_epgs_4326_y double"
-)
 _COUNTS = "anyo bigint, id_barrio bigint, categoria_lugar string, places bigint"
 
 
-def _new_years(place: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first row of a place for each year that it was not seen in before; -1 stands for no year."""
-    seen = set(state.get[0]) if state.exists else set()
-    first: dict[int, tuple] = {}
-    for rows in arrived:
-        columns = (rows[c] for c in ("years", "time", "file", "row", *places.PLACE_COLUMNS))
-        for years, time, file, row, *values in zip(*columns):
-            for year in [-1] if years is None else years:
-                if year not in seen and (year not in first or (time, file, row) < first[year][0]):
-                    first[int(year)] = (time, file, row), values
-    if first:
-        state.update((sorted(seen | set(first)),))
-        found = [(*place, None if year < 0 else year, *values) for year, (_, values) in sorted(first.items())]
-        yield pd.DataFrame(found, columns=[*places.PLACE_YEAR, *places.PLACE_COLUMNS], dtype=object)
-
-
 def start(
     spark: SparkSession,
     source: str,
@@ -64,33 +38,39 @@ def start(
     vocab: Vocabulary,
     checkpoint: str,
     sink: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
+    order: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over the registry Parquet files arriving in ``source``.
 
-    ``sink`` holds a changelog, ``counts``.
+    ``sink`` holds a changelog, ``counts``. With ``files_per_batch`` None a batch takes
+    all files that have arrived. ``order`` names a column of ``schema`` by which the
+    rows of a batch arrived, for sources that are written in several files at a time.
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    ordered = rows.withColumn(
-        places.ORDER_COL,
-        F.struct(
-            F.col("_metadata.file_modification_time").alias("time"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
+    arrival = F.col(order) if order else F.struct(
+        F.col("_metadata.file_modification_time").alias("time"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
     )
-    loaded = places.loaded_years(ordered).select("*", f"{places.ORDER_COL}.*").drop(places.ORDER_COL)
-    first = loaded.groupBy("registro", "id").applyInPandasWithState(
-        _new_years, _FIRST, "years array<bigint>", "append", GroupStateTimeout.NoTimeout
+    rows = changelog.read_files(spark, source, schema, files_per_batch).withColumn(places.ORDER_COL, arrival)
+    in_study = F.filter("years", lambda year: year.between(*presets.STUDY_YEARS))
+    active = places.loaded_years(rows).withColumn("anyo", F.explode(in_study))
+    counted = F.when(places.usable(vocab), F.struct("id_barrio", places.category(vocab).alias("categoria_lugar")))
+    # in a stream, the current time is the one at which the batch began
+    seen = active.select(*places.PLACE_YEAR, counted.alias("place"), places.ORDER_COL, F.current_timestamp().alias("batch"))
+    first = seen.groupBy(*places.PLACE_YEAR).agg(
+        F.min_by("place", F.struct("batch", places.ORDER_COL)).alias("place"),
+        F.min("batch").alias("first"),
+        F.max("batch").alias("last"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        increments = places.place_counts(places.places_by_year(batch, vocab))
-        changelog.write_batch(increments, f"{sink}/counts", batch_id)
+        new = batch.where((F.col("first") == F.col("last")) & F.col("place").isNotNull())
+        changelog.write_batch(places.place_counts(new.select("anyo", "place.*")), f"{sink}/counts", batch_id)
 
     writer = (
-        first.writeStream.outputMode("append")
+        first.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
