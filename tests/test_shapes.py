@@ -72,3 +72,16 @@ def test_all_places_and_shapes(spark, request, which):
     expected = _expected(Counter(map(tuple, rows)), list(zip(table["barri"], table["geometry"])))
     got = {(r.barri, r.anyo, r.categoria_lugar): r.places for r in jobs.places_in_shapes(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_pairs_of_place_and_shape_are_not_shuffled(spark, sf001):
+    """Where shapes overlap, such pairs outnumber both tables by far."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the tables were large
+    try:
+        plan = jobs.places_in_shapes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and not [line for line in dealt if "barri#" in line and "lon#" in line]
