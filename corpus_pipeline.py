@@ -63,13 +63,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text; null texts have none and decode to nothing."""
+    """Token ids of each document, and whether they decode to its text; null texts have none and decode to nothing.
+
+    The ids are written before they are decoded. A task that did both at once
+    would need two Python workers, each with a vocabulary and batches of its own.
+    """
     ranks = rank_file("byte_bpe_multi_50k.tiktoken")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = bpe.encode(docs.withColumn("digest", digest), ranks)
-    decoded = bpe.decode(encoded.withColumn("token_ids", F.col("ids")), ranks)
+    kept = docs.select("doc_id", "lang", "source", "text", digest.alias("digest"))
+    encoded = stage(bpe.encode(kept, ranks), "token-ids")
+    decoded = bpe.decode(encoded, ranks, keep_ids=True)
     return decoded.select(
-        "doc_id", "lang", "source", "token_ids", (F.sha2("decoded", 256) == F.col("digest")).alias("decodes")
+        "doc_id", "lang", "source", F.col("ids").alias("token_ids"), (F.sha2("decoded", 256) == F.col("digest")).alias("decodes")
     )
 
 

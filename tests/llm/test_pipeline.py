@@ -26,6 +26,18 @@ def test_whole_pipeline_decodes_to_its_texts(spark, sf001):
     assert counts.rows == counts.right > 0
 
 
+def test_a_task_encodes_or_decodes_but_not_both(spark, sf001):
+    # made-up rows: a null text, and a column that encoding adds too
+    rows = [(1, "Some words, some words.", "en", "web", 7), (2, None, "en", None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, ids int")
+    encoded = corpus_pipeline.encode_texts(spark, docs, sf001)
+    # each Python step of a task has a worker and a vocabulary of its own
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    got = {r.doc_id: r for r in encoded.collect()}
+    assert got[1].decodes and got[2].decodes
+    assert len(got[1].token_ids) > 3 and got[2].token_ids == []
+
+
 def test_odd_rows_and_clashing_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
     # made-up rows: null and repeated ids, null and empty texts
