@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from llm.align import bags, edit_distance, fewest_edits, similar
 from llm.near_copies import drop_near_copies, near_copies
+from llm.staging import stage
 
 few_words = st.lists(st.integers(0, 3), max_size=14)
 
@@ -85,3 +86,22 @@ def test_copies_down_to_the_lowest_similarity_are_found(spark):
         rows += [(2 * k, " ".join(base)), (2 * k + 1, " ".join(changed))]
     got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.group_id for r in got} == {i: i // 2 * 2 for i, _ in rows}
+
+
+def test_pairs_that_were_aligned_are_not_dealt_again(spark, monkeypatch):
+    rng = random.Random(8)
+    rows, staged = [], {}
+    for k in range(40):  # two texts with half of their words in common are no copies
+        common = invented(60, rng)
+        rows += [(2 * k + i, " ".join(common + invented(60, rng))) for i in range(2)]
+
+    def counted(df, purpose):
+        written = stage(df, purpose)
+        staged.setdefault(purpose, []).append(written.count())
+        return written
+
+    monkeypatch.setattr("llm.near_copies.stage", counted)
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.kept for r in got)
+    assert staged["shared-buckets"][0] > 0
+    assert staged["mixed-buckets"] == [0]
